@@ -1,4 +1,4 @@
-"""Tokens and word n-grams for TF-IDF, as column expressions.
+"""Tokens and word n-grams for TF-IDF.
 
 Tokenisation: lowercase, fold accents to ASCII, then maximal runs of two or
 more of ``a-z 0-9 _``; stop words are removed before n-grams of 1 to 3
@@ -7,21 +7,31 @@ remaining tokens are formed, joined by one space.
 Paragraph texts are already ASCII after cleaning, so accent folding (which
 needs Unicode NFKD decomposition, not available as a SQL function) is only
 applied to request texts, through a small Arrow-batched pandas UDF.
+
+Tokens are materialised as a column before n-grams are built, and n-grams
+come from ``zip_with`` over shifted slices, so each text is tokenised once
+and n-gram building is linear in the number of tokens.
 """
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 from importlib import resources
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOKEN_RE = r"[a-z0-9_]{2,}"
 
+# The Python helpers here run inside executors; shipping this module by value
+# means the workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @lru_cache(maxsize=1)
 def english_stop_words() -> tuple[str, ...]:
@@ -43,30 +53,29 @@ def fold_to_ascii(s: pd.Series) -> pd.Series:
     return s.map(_fold)
 
 
-def tokens(text: Column, fold_accents: bool = False) -> Column:
-    """Array of word tokens of ``text`` (lowercased)."""
-    t = fold_to_ascii(text) if fold_accents else F.lower(text)
-    return F.regexp_extract_all(F.coalesce(t, F.lit("")), F.lit(TOKEN_RE), 0)
-
-
-def remove_stop_words(words: Column, stop_words=None) -> Column:
-    stop = F.array(*[F.lit(w) for w in (stop_words or english_stop_words())])
-    return F.filter(words, lambda w: ~F.array_contains(stop, w))
-
-
-def ngrams(words: Column, n_min: int = 1, n_max: int = 3) -> Column:
-    """All n-grams (n_min..n_max) of consecutive words, joined by one space."""
-    parts = []
-    for n in range(n_min, n_max + 1):
-        count = F.size(words) - F.lit(n - 1)
-        parts.append(F.when(count > 0, F.transform(
-            F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-            lambda i, n=n: F.array_join(F.slice(words, i, n), " ")))
-            .otherwise(F.array().cast("array<string>")))
-    return F.flatten(F.array(*parts))
-
-
-def terms(text: Column, fold_accents: bool = False, stop_words=None,
-          n_min: int = 1, n_max: int = 3) -> Column:
-    """Array of n-gram terms of a text, one entry per occurrence."""
-    return ngrams(remove_stop_words(tokens(text, fold_accents), stop_words), n_min, n_max)
+def words(text: Column, stop_words=None) -> Column:
+    """Lowercased word tokens of an (ASCII) text, stop words removed."""
+    toks = F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(TOKEN_RE), 0)
+    stop = list(stop_words or english_stop_words())
+    return F.filter(toks, lambda w: ~w.isin(*stop))
+
+
+def ngrams(ws: Column) -> Column:
+    """1-, 2- and 3-grams of a token column, joined by one space."""
+    rest2 = F.slice(ws, 2, F.size(ws))
+    rest3 = F.slice(ws, 3, F.size(ws))
+    two = F.zip_with(ws, rest2, lambda a, b: F.concat(a, F.lit(" "), b))
+    three = F.zip_with(two, rest3, lambda ab, c: F.concat(ab, F.lit(" "), c))
+    return F.concat(ws, F.filter(two, lambda x: x.isNotNull()),
+                    F.filter(three, lambda x: x.isNotNull()))
+
+
+def with_terms(df: DataFrame, text_col: str, out_col: str = "terms",
+               fold_accents: bool = False, stop_words=None) -> DataFrame:
+    """Add ``out_col``: the n-gram terms of ``text_col``, one entry per occurrence."""
+    src = F.col(text_col)
+    if fold_accents:
+        df = df.withColumn("__folded", fold_to_ascii(src))
+        src = F.col("__folded")
+    df = df.withColumn("__words", words(src, stop_words))
+    return df.withColumn(out_col, ngrams(F.col("__words"))).drop("__words", "__folded")

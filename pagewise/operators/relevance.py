@@ -32,7 +32,8 @@ PARA_KEY = ["doc_id", "page_number", "paragraph_id"]
 
 def paragraph_terms(paragraphs: DataFrame) -> DataFrame:
     """(paragraph key, term, tf) for every term occurrence count of each paragraph."""
-    return (paragraphs.select(*PARA_KEY, F.explode(tk.terms(F.col("text"))).alias("term"))
+    with_terms = tk.with_terms(paragraphs.select(*PARA_KEY, "text"), "text")
+    return (with_terms.select(*PARA_KEY, F.explode("terms").alias("term"))
             .groupBy(*PARA_KEY, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -85,8 +86,9 @@ def query_text(role="persona.role", task="job_to_be_done.task"):
 
 def query_weights(valid: DataFrame, req_sets: DataFrame, vocab: DataFrame) -> DataFrame:
     """(request_id, doc_set_id, term, weight): unit-length query vectors."""
-    q = (valid.select("request_id",
-                      F.explode(tk.terms(query_text(), fold_accents=True)).alias("term"))
+    texts = valid.select("request_id", query_text().alias("query_text"))
+    q = (tk.with_terms(texts, "query_text", fold_accents=True)
+         .select("request_id", F.explode("terms").alias("term"))
          .groupBy("request_id", "term").agg(F.count(F.lit(1)).alias("tf")))
     raw = (q.join(req_sets.select("request_id", "doc_set_id"), "request_id", "inner")
            .join(vocab.select("doc_set_id", "term", "idf"), ["doc_set_id", "term"], "inner")
