@@ -9,7 +9,8 @@ the same files share it), over the paragraphs of that set only:
   df > 0.85 N are dropped and the 10,000 most frequent kept (ties by term);
 * idf = ln((1 + N) / (1 + df)) + 1; weights (1 + ln tf) * idf, L2-normalised.
 
-Each paragraph is tokenised once, however many sets include it.  The
+Each paragraph is tokenised once, however many sets include it; the
+paragraphs of the requested documents are computed once and checkpointed.  The
 vocabulary cut is a per-set top-k, evaluated with a partial top-k before the
 shuffle.  Cosine scores are a join of paragraph and query weights on
 (set, term) followed by one aggregation; every filtered paragraph gets a
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pagewise.functions import tokens as tk
 from pagewise.operators import requests as rq
+from pagewise.session import materialize
 
 MAX_DF = 0.85
 MAX_FEATURES = 10000
@@ -136,10 +138,13 @@ class Ranking:
         self.sets = rq.document_sets(req_docs)
         self.req_sets = rq.request_sets(req_docs)
         used = self.sets.select("doc_id").distinct()
-        self.paragraphs = paragraphs.join(used, "doc_id", "left_semi")
-        self.filtered = rq.filter_paragraphs(req_docs, paragraphs)
-        self.pterms = paragraph_terms(self.paragraphs)
-        self.vocab = fit_vocabulary(self.sets, self.paragraphs, self.pterms, max_df, max_features)
+        # Computed once: the term statistics, the filter and the summaries all
+        # read the paragraphs of the requested documents.
+        self.paragraphs = materialize(paragraphs.join(used, "doc_id", "left_semi"))
+        self.filtered = rq.filter_paragraphs(req_docs, self.paragraphs)
+        self.pterms = materialize(paragraph_terms(self.paragraphs))
+        self.vocab = materialize(
+            fit_vocabulary(self.sets, self.paragraphs, self.pterms, max_df, max_features))
         self.k = k
 
     def vocabulary(self) -> DataFrame:

@@ -34,19 +34,20 @@ def section_titles(paragraphs: DataFrame, headings: DataFrame) -> DataFrame:
     both = paras.unionByName(heads)
     w = (Window.partitionBy(*pg.PAGE_KEY).orderBy("y", "kind", "group_no")
          .rowsBetween(Window.unboundedPreceding, 0))
-    same_page = both.withColumn("same_page", F.last("title", ignorenulls=True).over(w))
+    marked = both.withColumn("same_page", F.last("title", ignorenulls=True).over(w))
 
-    # last heading of each page that has headings, carried to later pages
-    page_last = (heads.groupBy(*pg.PAGE_KEY)
-                 .agg(F.max_by("title", F.struct("y", "group_no")).alias("last_title")))
-    para_pages = paras.select(*pg.PAGE_KEY).distinct()
-    pages = (para_pages.join(page_last, pg.PAGE_KEY, "full_outer"))
+    # One row per page with paragraphs or headings; the value at the page's
+    # last row is its last heading.  Grouping keeps the window's partitioning,
+    # so paragraphs and headings are shuffled once.
+    pages = (marked.groupBy(*pg.PAGE_KEY)
+             .agg(F.max_by("same_page", F.struct("y", "kind", "group_no")).alias("last_title")))
     pages = ordered.last_before(pages, ["doc_id"], "page_number", "last_title", "earlier")
-    has_headings = heads.select("doc_id").distinct().withColumn("has_headings", F.lit(True))
+    has_headings = (pages.groupBy("doc_id")
+                    .agg(F.max(F.col("last_title").isNotNull()).alias("has_headings")))
+    pages = pages.select(*pg.PAGE_KEY, "earlier").join(has_headings, "doc_id", "left")
 
-    return (same_page.where(F.col("kind") == 0)
-            .join(pages.select(*pg.PAGE_KEY, "earlier"), pg.PAGE_KEY, "left")
-            .join(has_headings, "doc_id", "left")
+    return (marked.where(F.col("kind") == 0)
+            .join(pages, pg.PAGE_KEY, "left")
             .select("doc_id", "page_number", "paragraph_id",
                     F.coalesce(
                         "same_page", "earlier",

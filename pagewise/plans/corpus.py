@@ -25,6 +25,7 @@ from pagewise.operators import requests as rq
 from pagewise.operators import sections as sc
 from pagewise.operators import stats as st
 from pagewise.operators import summaries as sm
+from pagewise.session import materialize
 from pagewise.sources import read_table
 
 
@@ -120,7 +121,9 @@ class Corpus:
 
     @cached_property
     def heading_lines(self) -> DataFrame:
-        return hd.heading_lines(self.labelled.where(F.col("label") == 1))
+        """Labelled heading lines, computed once: groups, levels, outlines and
+        titles all branch from this small table."""
+        return materialize(hd.heading_lines(self.labelled.where(F.col("label") == 1)))
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -182,12 +185,27 @@ class Corpus:
 
     @cached_property
     def top_k(self) -> DataFrame:
-        return self.ranking.top_k()
+        """Ranked rows (at most k per request), computed once."""
+        return materialize(self.ranking.top_k())
 
     @cached_property
     def summaries(self) -> DataFrame:
-        return sm.extractive_summaries(self.top_k, self.paragraphs)
+        return sm.extractive_summaries(self.top_k, self.ranking.paragraphs)
+
+    def ranked_titles(self, headings: DataFrame | None = None) -> DataFrame:
+        """Section titles of the ranked paragraphs only.
+
+        A title depends only on the paragraph's own position and the headings
+        of its document, so titling the ranked rows alone gives the same
+        titles as titling the whole corpus, over far fewer rows.
+        """
+        keys = ["doc_id", "page_number", "paragraph_id"]
+        ranked = self.top_k.select(*keys).distinct()
+        paras = self.ranking.paragraphs.join(ranked, keys, "left_semi")
+        heads = self.headings if headings is None else headings
+        heads = heads.join(ranked.select("doc_id").distinct(), "doc_id", "left_semi")
+        return sc.section_titles(paras, heads)
 
     def analysis_output(self, headings: DataFrame | None = None) -> DataFrame:
         return rp.analysis_output(self.valid_requests, self.top_k,
-                                  self.section_titles(headings), self.summaries)
+                                  self.ranked_titles(headings), self.summaries)
