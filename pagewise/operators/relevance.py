@@ -19,6 +19,8 @@ score, zeros included.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,12 +101,34 @@ def query_weights(valid: DataFrame, req_sets: DataFrame, vocab: DataFrame) -> Da
     return _normalise(raw, ["request_id", "doc_set_id"])
 
 
-def paragraph_scores(filtered: DataFrame, req_sets: DataFrame, pweights: DataFrame,
-                     qweights: DataFrame) -> DataFrame:
-    """Cosine score of every filtered (request, paragraph); 0 without overlap."""
-    dots = (pweights.join(qweights.select("request_id", "doc_set_id", "term",
-                                          F.col("weight").alias("qw")),
-                          ["doc_set_id", "term"], "inner")
+def fused_scores(filtered: DataFrame, sets: DataFrame, pterms: DataFrame, vocab: DataFrame,
+                 qweights: DataFrame) -> DataFrame:
+    """Cosine score of every filtered (request, paragraph); 0 without overlap.
+
+    One aggregation per (set, paragraph) yields the vector norm and the few
+    (term, weight) pairs whose term occurs in a query of the set (terms are
+    flagged on the bounded per-set vocabulary).  Only those pairs meet the
+    query weights, so full paragraph vectors are never joined back to their
+    norms or to the queries.
+    """
+    qterms = (qweights.select("doc_set_id", "term").distinct()
+              .withColumn("__in_query", F.lit(True)))
+    flagged = (vocab.select("doc_set_id", "term", "idf")
+               .join(qterms, ["doc_set_id", "term"], "left"))
+    raw = (pterms.join(sets, "doc_id", "inner")
+           .join(flagged, ["doc_set_id", "term"], "inner")
+           .withColumn("raw", (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * F.col("idf")))
+    per_para = (raw.groupBy("doc_set_id", *PARA_KEY)
+                .agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("__norm"),
+                     F.collect_list(F.when(F.col("__in_query"), F.struct("term", "raw")))
+                     .alias("__hits")))
+    hits = (per_para.where((F.col("__norm") > 0) & (F.size("__hits") > 0))
+            .select("doc_set_id", *PARA_KEY, "__norm", F.explode("__hits").alias("h"))
+            .select("doc_set_id", *PARA_KEY, F.col("h.term").alias("term"),
+                    (F.col("h.raw") / F.col("__norm")).alias("weight")))
+    dots = (hits.join(qweights.select("request_id", "doc_set_id", "term",
+                                      F.col("weight").alias("qw")),
+                      ["doc_set_id", "term"], "inner")
             .groupBy("request_id", *PARA_KEY)
             .agg(F.sum(F.col("weight") * F.col("qw")).alias("score")))
     return (filtered.join(dots, ["request_id", *PARA_KEY], "left")
@@ -137,15 +161,34 @@ class Ranking:
         self.req_docs = req_docs
         self.sets = rq.document_sets(req_docs)
         self.req_sets = rq.request_sets(req_docs)
+        self._all_paragraphs = paragraphs
+        self.k, self.max_df, self.max_features = k, max_df, max_features
+
+    # The tables below feed several branches each, so each is computed once
+    # (checkpointed) on first use.
+    @cached_property
+    def paragraphs(self) -> DataFrame:
+        """Paragraphs (with text) of the documents that some request lists."""
         used = self.sets.select("doc_id").distinct()
-        # Computed once: the term statistics, the filter and the summaries all
-        # read the paragraphs of the requested documents.
-        self.paragraphs = materialize(paragraphs.join(used, "doc_id", "left_semi"))
-        self.filtered = rq.filter_paragraphs(req_docs, self.paragraphs)
-        self.pterms = materialize(paragraph_terms(self.paragraphs))
-        self.vocab = materialize(
-            fit_vocabulary(self.sets, self.paragraphs, self.pterms, max_df, max_features))
-        self.k = k
+        return materialize(self._all_paragraphs.join(used, "doc_id", "left_semi"))
+
+    @cached_property
+    def filtered(self) -> DataFrame:
+        return rq.filter_paragraphs(self.req_docs, self.paragraphs)
+
+    @cached_property
+    def pterms(self) -> DataFrame:
+        return materialize(paragraph_terms(self.paragraphs))
+
+    @cached_property
+    def vocab(self) -> DataFrame:
+        return materialize(fit_vocabulary(self.sets, self.paragraphs, self.pterms,
+                                          self.max_df, self.max_features))
+
+    @cached_property
+    def qweights(self) -> DataFrame:
+        """Unit query vectors; small, but their accent folding runs in Python."""
+        return materialize(query_weights(self.valid, self.req_sets, self.vocab))
 
     def vocabulary(self) -> DataFrame:
         return (self.vocab.join(self.req_sets.select("request_id", "doc_set_id"), "doc_set_id")
@@ -155,11 +198,10 @@ class Ranking:
         return paragraph_weights(self.sets, self.pterms, self.vocab)
 
     def query_weights(self) -> DataFrame:
-        return query_weights(self.valid, self.req_sets, self.vocab)
+        return self.qweights
 
     def scores(self) -> DataFrame:
-        return paragraph_scores(self.filtered, self.req_sets, self.paragraph_weights(),
-                                self.query_weights())
+        return fused_scores(self.filtered, self.sets, self.pterms, self.vocab, self.qweights)
 
     def top_k(self) -> DataFrame:
         return top_k(self.scores(), self.k)
