@@ -132,6 +132,11 @@ def layout_lines(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     y1 of the previous kept line (used for vertical gaps).  ``max_pages``
     restricts to the first pages before any work is done.
     """
+    return _numbered(kept_layout_lines(pages, max_pages))
+
+
+def kept_layout_lines(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The kept heading-path lines of ``layout_lines`` before numbering."""
     if max_pages is not None:
         pages = pages.where(F.col("page_number") <= F.lit(max_pages))
     lines = page_lines(pages)
@@ -146,7 +151,7 @@ def layout_lines(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
                     F.get(first["bbox"], 0).alias("x0"), F.get(first["bbox"], 1).alias("y0"),
                     F.get(last["bbox"], 2).alias("x1"), F.get(first["bbox"], 3).alias("y1"))
             .where(F.length("text") > 0))
-    return _numbered(kept)
+    return kept
 
 
 LAYOUT_LINE_COLUMNS = ["doc_id", "page_number", "block_number", "line_index", "line_no",

@@ -20,6 +20,9 @@ from pagewise.operators import ordered
 from pagewise.operators import pages as pg
 
 
+PARAGRAPH_INPUT = ["doc_id", "page_number", "paragraph_id", "document", "y0"]
+
+
 def section_titles(paragraphs: DataFrame, headings: DataFrame) -> DataFrame:
     """(doc_id, page_number, paragraph_id, section_title) for every paragraph."""
     paras = paragraphs.select(

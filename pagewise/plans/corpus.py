@@ -100,7 +100,10 @@ class Corpus:
     # features and labels ----------------------------------------------------
     @cached_property
     def raw_features(self) -> DataFrame:
-        return ft.line_features(pg.layout_lines(self.current, max_pages=self.max_pages))
+        """Raw line features of the first ``max_pages`` pages, computed once:
+        z-scores, labels, statistics and headings all branch from them."""
+        return materialize(
+            ft.line_features(pg.layout_lines(self.current, max_pages=self.max_pages)))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -157,14 +160,16 @@ class Corpus:
         return pa.paragraphs(self.listed_para_groups, self.listing, self.min_length)
 
     def section_titles(self, headings: DataFrame | None = None) -> DataFrame:
-        return sc.section_titles(self.paragraphs,
-                                 self.headings if headings is None else headings)
+        # Titling reads the paragraphs in two branches; compute them once.
+        paras = materialize(self.paragraphs.select(*sc.PARAGRAPH_INPUT))
+        return sc.section_titles(paras, self.headings if headings is None else headings)
 
     # statistics ---------------------------------------------------------------
     def doc_stats(self, headings: DataFrame | None = None, model_missing: bool = False) -> DataFrame:
         heads = None if model_missing else (self.headings if headings is None else headings)
         return st.doc_stats(self.listing, self.pdf_files, self.current,
-                            self.raw_features.select("doc_id"), self.paragraphs, heads)
+                            pg.kept_layout_lines(self.current, self.max_pages).select("doc_id"),
+                            self.paragraphs, heads)
 
     # requests and ranking -----------------------------------------------------
     @cached_property
