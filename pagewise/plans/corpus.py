@@ -100,10 +100,8 @@ class Corpus:
     # features and labels ----------------------------------------------------
     @cached_property
     def raw_features(self) -> DataFrame:
-        """Raw line features of the first ``max_pages`` pages, computed once:
-        z-scores, labels, statistics and headings all branch from them."""
-        return materialize(
-            ft.line_features(pg.layout_lines(self.current, max_pages=self.max_pages)))
+        """Raw line features of the first ``max_pages`` pages."""
+        return ft.line_features(pg.layout_lines(self.current, max_pages=self.max_pages))
 
     @cached_property
     def features(self) -> DataFrame:

@@ -86,12 +86,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once into a Parquet table in the shared work folder.
 
     Used where one intermediate table feeds several branches of a plan
-    (otherwise each branch recomputes it from the page trees).  The files go
-    to the shared work folder, so a lost executor costs a re-read, not a
-    recomputation from the inputs.
+    (otherwise each branch recomputes it from the page trees).  Reading it
+    back cuts the lineage, so a lost executor costs a re-read, not a
+    recomputation from the inputs, and each branch reads only its columns.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "tables")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
