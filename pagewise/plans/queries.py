@@ -37,6 +37,16 @@ def page_layout_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).current_catalogued
 
 
+def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page extractions kept out of the current pages (uncatalogued document or
+    parse error), one row per extraction, with the reason."""
+    c = _c(spark, tables_dir)
+    return (pg.quarantined_pages(c.page_layouts.select(
+                "page_id", "doc_id", "page_number", "extracted_at"), c.pdf_files)
+            .dropDuplicates(["page_id"])
+            .select("page_id", "doc_id", "page_number", "extracted_at", "reason"))
+
+
 def layout_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).spans
 
