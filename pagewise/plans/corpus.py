@@ -34,10 +34,27 @@ class Corpus:
 
     def __init__(self, spark: SparkSession, root: str, max_pages: int = ft.MAX_PAGES,
                  y_threshold: float = hd.Y_THRESHOLD, min_length: int = pa.MIN_LENGTH,
-                 k: int = rv.TOP_K):
+                 k: int = rv.TOP_K, documents: DataFrame | None = None):
         self.spark, self.root = spark, root
         self.max_pages, self.y_threshold = max_pages, y_threshold
         self.min_length, self.k = min_length, k
+        self.documents = documents
+
+    def restricted_to(self, documents: DataFrame) -> "Corpus":
+        """The same corpus over the documents (doc_id rows) given only.
+
+        Page trees and labels of other documents are dropped before the page
+        shuffle.  Every per-document result (lines, features, headings,
+        paragraphs) depends only on that document's own pages, so it is
+        unchanged; only the work shrinks to the documents asked about.
+        """
+        return Corpus(self.spark, self.root, self.max_pages, self.y_threshold,
+                      self.min_length, self.k, documents=documents.select("doc_id").distinct())
+
+    def _restrict(self, df: DataFrame) -> DataFrame:
+        if self.documents is None:
+            return df
+        return df.join(self.documents, "doc_id", "left_semi")
 
     # inputs ---------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
@@ -45,7 +62,7 @@ class Corpus:
 
     @cached_property
     def page_layouts(self) -> DataFrame:
-        return self.table("page_layouts")
+        return self._restrict(self.table("page_layouts"))
 
     @cached_property
     def pdf_files(self) -> DataFrame:
@@ -53,7 +70,7 @@ class Corpus:
 
     @cached_property
     def line_labels(self) -> DataFrame:
-        return self.table("line_labels")
+        return self._restrict(self.table("line_labels"))
 
     @cached_property
     def feature_rows(self) -> DataFrame:
@@ -184,7 +201,9 @@ class Corpus:
 
     @cached_property
     def ranking(self) -> rv.Ranking:
-        return rv.Ranking(self.valid_requests, self.request_documents, self.paragraphs, self.k)
+        requested = self.request_documents.where(F.col("doc_id").isNotNull())
+        paragraphs = self.restricted_to(requested).paragraphs
+        return rv.Ranking(self.valid_requests, self.request_documents, paragraphs, self.k)
 
     @cached_property
     def top_k(self) -> DataFrame:
@@ -205,8 +224,11 @@ class Corpus:
         keys = ["doc_id", "page_number", "paragraph_id"]
         ranked = self.top_k.select(*keys).distinct()
         paras = self.ranking.paragraphs.join(ranked, keys, "left_semi")
-        heads = self.headings if headings is None else headings
-        heads = heads.join(ranked.select("doc_id").distinct(), "doc_id", "left_semi")
+        ranked_docs = ranked.select("doc_id").distinct()
+        if headings is None:
+            heads = self.restricted_to(ranked_docs).headings
+        else:
+            heads = headings.join(ranked_docs, "doc_id", "left_semi")
         return sc.section_titles(paras, heads)
 
     def analysis_output(self, headings: DataFrame | None = None) -> DataFrame:
