@@ -131,6 +131,15 @@ class Corpus:
 
     @cached_property
     def labelled(self) -> DataFrame:
+        """Standardised features of labelled lines with their current label.
+
+        Only documents with labels can have labelled rows, and a document's
+        features depend on its own lines only, so features are built for
+        those documents alone.
+        """
+        if self.documents is None:
+            sub = self.restricted_to(self.line_labels)
+            return lb.labelled_features(sub.features, sub.current_labels)
         return lb.labelled_features(self.features, self.current_labels)
 
     # headings -----------------------------------------------------------------
