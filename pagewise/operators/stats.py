@@ -132,13 +132,21 @@ def font_usage(spans: DataFrame) -> DataFrame:
 
 
 def duplicate_pages(texts: DataFrame) -> DataFrame:
-    """Current pages whose full text equals that of at least one other page."""
-    texts = texts.where(F.length("page_text") > 0)
-    groups = (texts.groupBy("page_text")
+    """Current pages whose full text equals that of at least one other page.
+
+    Pages are grouped by the SHA-256 digest and length of their text, so the
+    shuffles move a few dozen bytes per page instead of whole page texts.
+    """
+    texts = (texts.where(F.length("page_text") > 0)
+             .select("doc_id", "page_number",
+                     F.sha2("page_text", 256).alias("__digest"),
+                     F.length("page_text").alias("__len")))
+    key = ["__digest", "__len"]
+    groups = (texts.groupBy(*key)
               .agg(F.count(F.lit(1)).alias("group_size"),
                    F.min(F.struct("doc_id", "page_number")).alias("__first"))
               .where(F.col("group_size") > 1))
-    return (texts.join(groups, "page_text", "inner")
+    return (texts.join(groups, key, "inner")
             .select("doc_id", "page_number", "group_size",
                     F.col("__first.doc_id").alias("first_doc_id"),
                     F.col("__first.page_number").alias("first_page")))

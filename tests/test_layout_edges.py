@@ -66,3 +66,15 @@ def test_document_listing_suffix_any_case(spark):
                                  (5, "e.docx", "c", None)])
     got = {r.doc_id: r.failed for r in st.document_listing(files).collect()}
     assert got == {1: False, 2: False, 3: True}
+
+
+def test_duplicate_pages_group_equal_texts_only(spark):
+    same = [block(0, line(span("Shared boilerplate page", y0=40)))]
+    other = [block(0, line(span("Something else", y0=40)))]
+    blank = [block(0, kind=1)]                                          # image only: no text
+    rows = [page(1, 10, 2, same), page(2, 11, 1, same), page(3, 10, 1, same),
+            page(4, 12, 1, other), page(5, 12, 2, blank), page(6, 12, 3, blank)]
+    texts = pg.page_texts(pg.para_lines(pg.current_pages(pages_df(spark, rows))))
+    got = {(r.doc_id, r.page_number): (r.group_size, r.first_doc_id, r.first_page)
+           for r in st.duplicate_pages(texts).collect()}
+    assert got == {(10, 1): (3, 10, 1), (10, 2): (3, 10, 1), (11, 1): (3, 10, 1)}
