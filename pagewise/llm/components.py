@@ -16,8 +16,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     component, so a chain of n links needs about log n passes.  Both joins
     read plain tables, so Spark can split a node with very many links.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a"))
-                       .where("a <> b").distinct())
+    either_way = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = materialize(links.where("a <> b").select(either_way.alias("link")).select("link.*").distinct())
     labels = materialize(both.groupBy(F.col("a").alias("node"))
                          .agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
