@@ -82,55 +82,75 @@ def source_weights(docs: DataFrame, max_epochs: float = MAX_EPOCHS,
                           F.greatest(power * F.lit(sums[1]) / F.col("tokens"), F.lit(1.0)).alias("epochs"))
 
 
-def mixing_plan(docs: DataFrame, max_epochs: float = MAX_EPOCHS,
-                target_entropy: float = math.inf, block_tokens: int = BLOCK_TOKENS,
-                seed: int = 0) -> DataFrame:
-    """One row for each time that a document is read.
-
-    Returns ``doc_id``, ``source``, ``tokens``, ``weight`` (of the source),
-    ``epoch`` (from 0), ``block`` (from 0).  Every document is read in full
-    epochs; the last, partial epoch takes documents until the budget is spent.
+def _place(seed: int, epoch: Column, doc_id: Column, ranges: Column) -> Column:
+    """Where a document stands in the permutation of an epoch: range, then place."""
+    place = F.xxhash64(F.lit(seed), epoch, doc_id)
+    return F.struct(F.pmod(F.shiftright(place, 20), ranges).alias("range"), place.alias("place"),
+                    doc_id.alias("doc_id"))
+
+
+class Mix:
+    """The plan by which documents (doc_id, source, text) are read.
+
     Rows that repeat a doc_id are planned once.  Running totals over a source
     are sums of ranges plus a total within each range, so that one task never
     holds a whole source.
     """
-    rows = materialize(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("tokens"))
-                       .groupBy("doc_id").agg(F.min(F.struct("source", "tokens")).alias("d"))
-                       .select("doc_id", "d.source", "d.tokens"))
-    weights = materialize(source_weights(rows, max_epochs, target_entropy))
-    blocks = weights.agg(F.ceil(F.sum(F.col("epochs") * F.col("tokens")) / block_tokens)).first()[0] or 1
-    of_source = weights.select(
-        F.col("source").alias("name"), F.col("tokens").alias("source_tokens"), "weight", "epochs",
-        F.ceil(F.col("documents") / DOCS_PER_RANGE).alias("ranges"))
-    reads = materialize(
-        rows.join(of_source, F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("epochs") - 1e-9).cast("int") - 1)))
-        .withColumn("place", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
-        .withColumn("range", F.pmod(F.shiftright("place", 20), "ranges")).drop("name", "ranges"))
-
-    earlier = W.partitionBy("source", "epoch").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
-    before = (reads.groupBy("source", "epoch", "range").agg(F.sum("tokens").alias("in_range"))
-              .select(F.col("source").alias("name"), F.col("epoch").alias("in_epoch"),
-                      F.col("range").alias("of_range"),
-                      F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("before")))
-    so_far = (W.partitionBy("source", "epoch", "range").orderBy("place", "doc_id")
-              .rowsBetween(W.unboundedPreceding, 0))
-    same = (F.col("source").eqNullSafe(F.col("name")) & (F.col("epoch") == F.col("in_epoch"))
-            & (F.col("range") == F.col("of_range")))
-    placed = reads.withColumn("within", F.sum("tokens").over(so_far) - F.col("tokens")).join(before, same)
-    start = F.col("epoch") * F.col("source_tokens") + F.col("before") + F.col("within")
-    budget = F.col("epochs") * F.col("source_tokens")
-    return (placed.withColumn("start", start).where((F.col("epoch") == 0) | (F.col("start") < budget))
-            .select("doc_id", "source", "tokens", "weight", "epoch",
-                    F.least(F.floor(F.col("start") / budget * blocks), F.lit(blocks - 1)).alias("block")))
-
-
-def mixed(docs: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
-    """``docs`` with each row as often as the plan reads it; all columns stay."""
-    columns = docs.columns
-    reads = mixing_plan(docs, max_epochs, seed=seed).select("doc_id", F.lit(1).alias("read"))
-    times = reads.groupBy("doc_id").agg(F.count("*").cast("int").alias("times"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct(*columns).alias("row"))
-    return (rows.join(times, F.col("id").eqNullSafe(F.col("doc_id")))
-            .select("row", F.explode(F.array_repeat(F.lit(1), F.col("times"))).alias("again"))
-            .select("row.*"))
+
+    def __init__(self, docs: DataFrame, max_epochs: float = MAX_EPOCHS, target_entropy: float = math.inf,
+                 block_tokens: int = BLOCK_TOKENS, seed: int = 0):
+        self.seed = seed
+        rows = materialize(
+            docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("tokens"))
+            .groupBy("doc_id").agg(F.min(F.struct("source", "tokens")).alias("d"))
+            .select("doc_id", "d.source", "d.tokens"))
+        weights = materialize(source_weights(rows, max_epochs, target_entropy))
+        blocks = weights.agg(F.ceil(F.sum(F.col("epochs") * F.col("tokens")) / block_tokens)).first()[0] or 1
+        self.sources = weights.select(
+            F.col("source").alias("name"), F.col("tokens").alias("source_tokens"), "weight", "epochs",
+            F.ceil(F.col("documents") / DOCS_PER_RANGE).alias("ranges"),
+            F.ceil(F.col("epochs") - 1e-9).cast("int").alias("readings"))
+        reads = materialize(
+            rows.join(self.sources, F.col("source").eqNullSafe(F.col("name")))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("readings") - 1)))
+            .withColumn("place", _place(seed, F.col("epoch"), F.col("doc_id"), F.col("ranges")))
+            .withColumn("range", F.col("place.range")).drop("name", "ranges"))
+
+        earlier = W.partitionBy("source", "epoch").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
+        before = (reads.groupBy("source", "epoch", "range").agg(F.sum("tokens").alias("in_range"))
+                  .select(F.col("source").alias("name"), F.col("epoch").alias("in_epoch"),
+                          F.col("range").alias("of_range"),
+                          F.coalesce(F.sum("in_range").over(earlier), F.lit(0)).alias("before")))
+        so_far = (W.partitionBy("source", "epoch", "range").orderBy("place")
+                  .rowsBetween(W.unboundedPreceding, 0))
+        same = (F.col("source").eqNullSafe(F.col("name")) & (F.col("epoch") == F.col("in_epoch"))
+                & (F.col("range") == F.col("of_range")))
+        start = F.col("epoch") * F.col("source_tokens") + F.col("before") + F.col("within")
+        budget = F.col("epochs") * F.col("source_tokens")
+        self.reads = materialize(
+            reads.withColumn("within", F.sum("tokens").over(so_far) - F.col("tokens")).join(before, same)
+            .withColumn("start", start).where((F.col("epoch") == 0) | (F.col("start") < budget))
+            .withColumn("block", F.least(F.floor(F.col("start") / budget * blocks), F.lit(blocks - 1)))
+            .select("doc_id", "source", "tokens", "weight", "epoch", "block", "place", "readings"))
+
+    def plan(self) -> DataFrame:
+        """One row for each time that a document is read: ``doc_id``, ``source``,
+        ``tokens``, ``weight`` (of the source), ``epoch`` and ``block`` (from 0)."""
+        return self.reads.drop("place", "readings")
+
+    def mixed(self, docs: DataFrame) -> DataFrame:
+        """``docs`` with each row as often as the plan reads it; all columns stay.
+
+        A source's last epoch ends at one place of its permutation, so each row
+        can tell by itself how often it is read and no text is shuffled.
+        """
+        ends = materialize(self.reads.where(F.col("epoch") == F.col("readings") - 1)
+                           .groupBy("source").agg(F.max("place").alias("end"))
+                           .join(self.sources, F.col("source").eqNullSafe(F.col("name")))
+                           .select("name", "ranges", "readings", "end"))
+        place = _place(self.seed, F.col("readings") - 1, F.col("row.doc_id").cast("long"), F.col("ranges"))
+        times = F.col("readings") - F.when(place <= F.col("end"), 0).otherwise(1)
+        return (docs.select(F.struct(*docs.columns).alias("row"))
+                .join(ends, F.col("row.source").eqNullSafe(F.col("name")))
+                .select("row", F.explode(F.array_repeat(F.lit(1), times)).alias("again"))
+                .select("row.*"))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagewise.session import materialize
@@ -130,28 +130,21 @@ def train(trusted: DataFrame) -> np.ndarray:
     return log_probabilities(counts["cell"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
 
 
-def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id``, ``lang``, ``n_bytes`` and ``perplexity`` per byte of each row.
+def perplexity_function(spark: SparkSession, model: np.ndarray):
+    """A column function: the perplexity per byte of a text (null if it has none)."""
+    shared = spark.sparkContext.broadcast(model)
 
-    An empty or null text has no perplexity (null).
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(text: str) -> float | None:
+    def score(text: str | None) -> float | None:
         total, size = 0.0, 0
-        for codes in code_blocks(text):
+        for codes in code_blocks(text or ""):
             total, size = total + float(shared.value[codes].sum(dtype=np.float64)), size + len(codes)
         return float(np.exp(-total / size)) if size else None
 
-    def run(batches):
-        for batch in batches:
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "lang": batch["lang"], "n_bytes": batch["n_bytes"],
-                "perplexity": pd.array([score(t) for t in batch["text"]], "Float64")})
+    @F.pandas_udf("double")
+    def perplexity(texts: pd.Series) -> pd.Series:
+        return pd.Series([score(t) for t in texts], dtype="Float64")
 
-    rows = docs.select(F.col("doc_id").cast("long"), "lang", F.coalesce("text", F.lit("")).alias("text"))
-    return rows.withColumn("n_bytes", F.octet_length("text").cast("long")).mapInPandas(
-        run, "doc_id long, lang string, n_bytes long, perplexity double")
+    return perplexity
 
 
 def _ranges(trusted: DataFrame, keys: list[str], tail: float, least_trusted: int,
@@ -164,10 +157,8 @@ def _ranges(trusted: DataFrame, keys: list[str], tail: float, least_trusted: int
         .where(F.col("trusted") >= least_trusted).drop("trusted"))
 
 
-def judge(docs: DataFrame, labels: DataFrame, tail: float = TAIL,
-          least_trusted: int = LEAST_TRUSTED) -> DataFrame:
-    """One row per document: ``doc_id``, ``lang``, ``n_bytes``, ``perplexity``,
-    the allowed range ``lowest`` to ``highest`` and ``keep``.
+class QualityModel:
+    """A language model of trusted documents with its ranges of perplexity.
 
     Trusted documents are those that ``labels`` (doc_id, quality, toxic) calls
     good and not toxic; all of them train the model and set the ranges.  Short
@@ -176,28 +167,55 @@ def judge(docs: DataFrame, labels: DataFrame, tail: float = TAIL,
     length, the range of the whole language counts.  A language without a range
     keeps its documents.  Empty and null texts are rejected.
     """
-    good = (labels.where("quality = 1 and coalesce(toxic, 0) = 0")
-            .select(F.col("doc_id").cast("long")).distinct())
-    model = train(docs.select(F.col("doc_id").cast("long"), "text").join(good, "doc_id", "left_semi"))
-    length_class = F.floor(F.log2(F.greatest("n_bytes", F.lit(1)))).cast("int")
-    scored = materialize(perplexities(docs, model)
-                         .withColumn("length", F.least(length_class, F.lit(LONGEST_CLASS))))
-    trusted = materialize(scored.where("perplexity is not null").join(good, "doc_id", "left_semi")
-                          .select("lang", "length", "perplexity"))
-    by_length = _ranges(trusted, ["lang", "length"], tail, least_trusted, "near")
-    by_language = _ranges(trusted, ["lang"], tail, least_trusted, "wide")
-    allowed = F.coalesce("near", "wide")
-    keep = F.col("perplexity").isNotNull() & F.coalesce(
-        F.col("perplexity").between(allowed[0], allowed[1]), F.lit(True))
-    return (scored
-            .join(by_length, F.col("lang").eqNullSafe(F.col("near_lang"))
-                  & (F.col("length") == F.col("near_length")), "left")
-            .join(by_language, F.col("lang").eqNullSafe(F.col("wide_lang")), "left")
-            .select("doc_id", "lang", "n_bytes", "perplexity", allowed[0].alias("lowest"),
-                    allowed[1].alias("highest"), keep.alias("keep")))
-
-
-def good_documents(docs: DataFrame, labels: DataFrame, tail: float = TAIL) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
-    rejected = judge(docs, labels, tail).where("not keep").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+
+    def __init__(self, docs: DataFrame, labels: DataFrame, tail: float = TAIL,
+                 least_trusted: int = LEAST_TRUSTED):
+        trusted = (labels.where("quality = 1 and coalesce(toxic, 0) = 0")
+                   .select(F.col("doc_id").cast("long")).distinct())
+        # Labels grow with the documents, so both are dealt by doc_id at any size.
+        texts = docs.select(F.col("doc_id").cast("long"), "text").join(
+            trusted.hint("shuffle_hash"), "doc_id", "left_semi")
+        self.perplexity = perplexity_function(docs.sparkSession, train(texts))
+        self.scored = materialize(docs.select(
+            F.col("doc_id").cast("long"), "lang", self._bytes().alias("n_bytes"),
+            self.perplexity("text").alias("perplexity")))
+        known = materialize(self.scored.where("perplexity is not null").join(trusted, "doc_id", "left_semi")
+                            .select("lang", self._length(F.col("n_bytes")).alias("length"), "perplexity"))
+        self.by_length = _ranges(known, ["lang", "length"], tail, least_trusted, "near")
+        self.by_language = _ranges(known, ["lang"], tail, least_trusted, "wide")
+
+    @staticmethod
+    def _bytes() -> Column:
+        return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+
+    @staticmethod
+    def _length(n_bytes: Column) -> Column:
+        return F.least(F.floor(F.log2(F.greatest(n_bytes, F.lit(1)))).cast("int"), F.lit(LONGEST_CLASS))
+
+    def judged(self, rows: DataFrame, lang: Column, n_bytes: Column, perplexity: Column) -> DataFrame:
+        """``rows`` with ``allowed`` (lowest and highest perplexity) and ``keep``."""
+        allowed = F.coalesce("near", "wide")
+        keep = perplexity.isNotNull() & F.coalesce(perplexity.between(allowed[0], allowed[1]), F.lit(True))
+        return (rows
+                .join(self.by_length, lang.eqNullSafe(F.col("near_lang"))
+                      & (self._length(n_bytes) == F.col("near_length")), "left")
+                .join(self.by_language, lang.eqNullSafe(F.col("wide_lang")), "left")
+                .select(*rows.columns, allowed.alias("allowed"), keep.alias("keep")))
+
+    def judgements(self) -> DataFrame:
+        """``doc_id``, ``lang``, ``n_bytes``, ``perplexity``, ``lowest``, ``highest``
+        and ``keep`` of each document."""
+        rows = self.judged(self.scored, F.col("lang"), F.col("n_bytes"), F.col("perplexity"))
+        return rows.select("doc_id", "lang", "n_bytes", "perplexity", F.col("allowed")[0].alias("lowest"),
+                           F.col("allowed")[1].alias("highest"), "keep")
+
+    def kept(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` to keep, with all their columns.
+
+        Texts are scored again where they are read: that is cheaper than to
+        shuffle them for a join with their judgements.
+        """
+        rows = docs.select(F.struct(*docs.columns).alias("row"), self._bytes().alias("n_bytes"),
+                           self.perplexity("text").alias("perplexity"))
+        judged = self.judged(rows, F.col("row.lang"), F.col("n_bytes"), F.col("perplexity"))
+        return judged.where("keep").select("row.*")

@@ -49,12 +49,12 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """How often and in which block each document is read for a tempered mix."""
-    return mixing.mixing_plan(table(spark, folder, "documents"))
+    return mixing.Mix(table(spark, folder, "documents")).plan()
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of each document and whether it is kept."""
-    return quality.judge(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return quality.QualityModel(table(spark, folder, "documents"), table(spark, folder, "labels")).judgements()
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

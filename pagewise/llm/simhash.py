@@ -157,5 +157,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                             max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest doc_id."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    surplus = (near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id")
+               .select(F.col("doc_id").alias("surplus")).distinct())
+    # The surplus grows with the documents, so both are dealt by doc_id at any size.
+    return docs.join(surplus.hint("shuffle_hash"), F.col("doc_id") == F.col("surplus"), "left_anti")
