@@ -28,6 +28,15 @@ def usable_documents(pdf_files: DataFrame) -> DataFrame:
     return pdf_files.where(F.col("parse_error").isNull()).select("doc_id")
 
 
+def pages_of(page_layouts: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pages (doc_id, page_number) of ``documents``, with its other columns.
+
+    Only these narrow rows are matched by document.  Page trees and lines are
+    then joined by page, so a document with very many pages stays spread.
+    """
+    return page_layouts.select(*PAGE_KEY).distinct().join(documents, "doc_id")
+
+
 def current_pages(page_layouts: DataFrame, pdf_files: DataFrame | None = None) -> DataFrame:
     """One row per (doc_id, page_number): the latest extraction wins.
 
@@ -40,7 +49,8 @@ def current_pages(page_layouts: DataFrame, pdf_files: DataFrame | None = None) -
     # that reuses these pages identical, so Spark reuses one exchange.
     pages = page_layouts.where(F.col("doc_id").isNotNull() & F.col("page_number").isNotNull())
     if pdf_files is not None:
-        pages = pages.join(usable_documents(pdf_files), "doc_id", "left_semi")
+        usable = pages_of(page_layouts, usable_documents(pdf_files))
+        pages = pages.join(usable, PAGE_KEY, "left_semi")
     part = Window.partitionBy(*PAGE_KEY)
     latest = part.orderBy(F.col("extracted_at").desc(), F.col("page_id").desc())
     return (pages
@@ -51,6 +61,20 @@ def current_pages(page_layouts: DataFrame, pdf_files: DataFrame | None = None) -
                     "extracted_at", "blocks", "versions"))
 
 
+def extraction_history(page_layouts: DataFrame) -> DataFrame:
+    """One row per page: extractions (distinct page_id), deliveries (all rows),
+    first and last extraction time, and whether any two extractions differ in
+    their blocks.  Page trees are reduced to a digest before the shuffle."""
+    digest = F.md5(F.to_json("blocks", {"ignoreNullFields": "false"}).cast("binary"))
+    return (page_layouts
+            .select(*PAGE_KEY, "page_id", "extracted_at", digest.alias("digest"))
+            .groupBy(*PAGE_KEY)
+            .agg(F.countDistinct("page_id").alias("extractions"), F.count(F.lit(1)).alias("deliveries"),
+                 F.min("extracted_at").alias("first_extracted_at"),
+                 F.max("extracted_at").alias("last_extracted_at"),
+                 (F.min("digest") != F.max("digest")).alias("content_changed")))
+
+
 def quarantined_pages(page_layouts: DataFrame, pdf_files: DataFrame) -> DataFrame:
     """Page rows of uncatalogued documents or documents with a parse error."""
     return (page_layouts.join(usable_documents(pdf_files), "doc_id", "left_anti")

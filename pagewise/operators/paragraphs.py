@@ -95,13 +95,13 @@ def paragraph_groups(breaks: DataFrame) -> DataFrame:
 TEXT_CLEAN_COLUMNS = ["doc_id", "page_number", "block_number", "group_no", "raw", "clean"]
 
 
-def paragraphs(groups: DataFrame, listing: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Kept paragraphs of listed documents: clean text of at least
-    ``min_length`` characters; paragraph_id = rank on the page by block
-    position, then group."""
+def paragraphs(groups: DataFrame, listed_pages: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """Kept paragraphs of listed pages (doc_id, page_number, document): clean
+    text of at least ``min_length`` characters; paragraph_id = rank on the page
+    by block position, then group."""
     w = Window.partitionBy(*pg.PAGE_KEY).orderBy("block_pos", "block_number", "group_no")
     return (groups.where(F.length("clean") >= F.lit(min_length))
-            .join(listing.select("doc_id", "document"), "doc_id", "inner")
+            .join(listed_pages.select(*pg.PAGE_KEY, "document"), pg.PAGE_KEY)
             .withColumn("paragraph_id", (F.row_number().over(w) - 1).cast("int"))
             .select("doc_id", "document", "page_number", "paragraph_id",
                     F.col("clean").alias("text"), "x0", "y0", "x1", "y1"))
@@ -114,10 +114,10 @@ PARAGRAPH_COLUMNS = ["doc_id", "document", "page_number", "paragraph_id", "text"
 def length_profile(groups: DataFrame, listing: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Per listed document with groups: counts and clean-length statistics."""
     n = F.length("clean")
-    return (groups.join(listing.select("doc_id"), "doc_id", "left_semi")
-            .groupBy("doc_id")
+    return (groups.groupBy("doc_id")
             .agg(F.count(F.lit(1)).alias("groups"),
                  F.sum(F.when(n >= F.lit(min_length), 1).otherwise(0)).cast("long").alias("kept"),
                  F.min(n).cast("int").alias("min_chars"), F.max(n).cast("int").alias("max_chars"),
                  F.avg(n).alias("avg_chars"),
-                 F.sum("hyphen_joins").cast("long").alias("hyphen_joins")))
+                 F.sum("hyphen_joins").cast("long").alias("hyphen_joins"))
+            .join(listing.select("doc_id"), "doc_id", "left_semi"))

@@ -17,7 +17,8 @@ MAX_ENTRIES = 20
 
 def run_timestamp():
     """ISO-8601 UTC time of the run."""
-    return F.concat(F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+    return F.concat(F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
                     F.lit("+00:00"))
 
 

@@ -29,7 +29,7 @@ from pagewise.sources.tables import check_feature_columns
 SEED = 42
 VALIDATION_FRACTION = 0.15
 EPOCHS = 30
-ITERATIONS_PER_PASS = 5
+ITERATIONS_PER_PASS = 1
 HIDDEN_LAYERS = (64, 32)
 HASH_BUCKET_BITS = 16
 EPS = 1e-15
@@ -143,9 +143,10 @@ def log_loss(scored: DataFrame, group_cols=()) -> DataFrame:
 
 
 def _evaluate(model: PipelineModel, rows: DataFrame) -> tuple[float, float]:
-    r = log_loss(heading_probability(model, rows)).collect()[0]
-    return float(r["logloss"] if r["logloss"] is not None else 0.0), \
-        float(r["accuracy"] if r["accuracy"] is not None else 0.0)
+    r = log_loss(heading_probability(model, rows)).collect()
+    if not r or r[0]["logloss"] is None:
+        raise ValueError("there are no rows to evaluate the model on")
+    return float(r[0]["logloss"]), float(r[0]["accuracy"])
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -159,9 +160,11 @@ def model_weights(model: PipelineModel):
 def train_heading_model(split_rows: DataFrame, epochs: int = EPOCHS,
                         iterations_per_pass: int = ITERATIONS_PER_PASS, seed: int = SEED,
                         initial: PipelineModel | None = None,
-                        model_path: str | None = None) -> tuple[PipelineModel, list[dict]]:
+                        model_path: str | None = None,
+                        loss_to_beat: float | None = None) -> tuple[PipelineModel, list[dict]]:
     """Fit in ``epochs`` passes on 'train' rows, keep the pass with the lowest
-    validation log loss (ties: earliest) and save it to ``model_path``.
+    validation log loss (ties: earliest).  It is saved to ``model_path`` unless
+    its loss fails to beat ``loss_to_beat``, that of the model saved there.
 
     Returns the chosen model and one record per pass with the train and
     validation log loss and validation accuracy.
@@ -186,7 +189,7 @@ def train_heading_model(split_rows: DataFrame, epochs: int = EPOCHS,
     best_epoch = min(curve, key=lambda r: (r["validation_logloss"], r["epoch"]))["epoch"]
     for r in curve:
         r["chosen"] = r["epoch"] == best_epoch
-    if model_path is not None:
+    if model_path is not None and (loss_to_beat is None or best_loss < loss_to_beat):
         best.write().overwrite().save(model_path)
     return best, curve
 

@@ -27,6 +27,7 @@ from pagewise.operators import stats as st
 from pagewise.operators import summaries as sm
 from pagewise.session import materialize
 from pagewise.sources import read_table
+from pagewise.sources.tables import read_labelled_table
 
 
 class Corpus:
@@ -62,7 +63,10 @@ class Corpus:
 
     @cached_property
     def page_layouts(self) -> DataFrame:
-        return self._restrict(self.table("page_layouts"))
+        pages = self.table("page_layouts")
+        if self.documents is None:
+            return pages
+        return pages.join(pg.pages_of(pages, self.documents), pg.PAGE_KEY, "left_semi")
 
     @cached_property
     def pdf_files(self) -> DataFrame:
@@ -74,7 +78,7 @@ class Corpus:
 
     @cached_property
     def feature_rows(self) -> DataFrame:
-        return self.table("feature_rows")
+        return read_labelled_table(self.spark, self.root)
 
     @cached_property
     def analysis_requests(self) -> DataFrame:
@@ -95,12 +99,15 @@ class Corpus:
     def listing(self) -> DataFrame:
         return st.document_listing(self.pdf_files)
 
+    @cached_property
+    def listed_pages(self) -> DataFrame:
+        """Pages of listed documents, with the document's name."""
+        return pg.pages_of(self.page_layouts, self.listing.select("doc_id", "document"))
+
     @cached_property
     def listed_current(self) -> DataFrame:
-        """Current pages of listed documents (filter applied before the page shuffle)."""
-        listed = pg.current_pages(
-            self.page_layouts.join(self.listing.select("doc_id"), "doc_id", "left_semi"))
-        return listed
+        """Current pages of listed documents."""
+        return pg.current_pages(self.page_layouts.join(self.listed_pages, pg.PAGE_KEY, "left_semi"))
 
     @cached_property
     def spans(self) -> DataFrame:
@@ -181,7 +188,7 @@ class Corpus:
 
     @cached_property
     def paragraphs(self) -> DataFrame:
-        return pa.paragraphs(self.listed_para_groups, self.listing, self.min_length)
+        return pa.paragraphs(self.listed_para_groups, self.listed_pages, self.min_length)
 
     def section_titles(self, headings: DataFrame | None = None) -> DataFrame:
         # Titling reads the paragraphs in two branches; compute them once.
@@ -192,7 +199,7 @@ class Corpus:
     def doc_stats(self, headings: DataFrame | None = None, model_missing: bool = False) -> DataFrame:
         heads = None if model_missing else (self.headings if headings is None else headings)
         return st.doc_stats(self.listing, self.pdf_files, self.current,
-                            pg.kept_layout_lines(self.current, self.max_pages).select("doc_id"),
+                            pg.kept_layout_lines(self.current).select("doc_id"),
                             self.paragraphs, heads)
 
     # requests and ranking -----------------------------------------------------

@@ -40,7 +40,9 @@ def train_from_rows(rows: DataFrame, model_path: str, resume: bool = False,
             initial = PipelineModel.load(model_path)
             baseline = tr.evaluate_model(initial, split)[0]
         model, curve = tr.train_heading_model(split, epochs=epochs, seed=seed,
-                                              initial=initial, model_path=model_path)
+                                              initial=initial, model_path=model_path,
+                                              loss_to_beat=baseline)
+        spark.createDataFrame(curve).coalesce(1).write.mode("overwrite").json(f"{model_path}_losses")
         counts = {r["split"]: r["n"] for r in
                   split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:

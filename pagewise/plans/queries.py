@@ -19,7 +19,6 @@ from pagewise.operators import headings as hd
 from pagewise.operators import pages as pg
 from pagewise.operators import paragraphs as pa
 from pagewise.operators import stats as st
-from pagewise.operators import summaries as sm
 from pagewise.operators import training as tr
 from pagewise.plans import jobs
 from pagewise.plans.corpus import Corpus
@@ -47,6 +46,11 @@ def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("page_id", "doc_id", "page_number", "extracted_at", "reason"))
 
 
+def extraction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each page was extracted and delivered, and whether its content changed."""
+    return pg.extraction_history(_c(spark, tables_dir).page_layouts)
+
+
 def layout_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).spans
 
@@ -247,11 +251,6 @@ def extractive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).summaries
 
 
-def abstractive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = _c(spark, tables_dir)
-    return sm.abstractive_summaries(c.top_k, c.paragraphs)
-
-
 def analysis_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).analysis_output()
 

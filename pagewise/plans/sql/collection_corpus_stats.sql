@@ -7,7 +7,7 @@ WITH cur AS (
     WHERE rn = 1
 ), blk AS (
     SELECT doc_id, page_number, unnest(blocks) AS b, generate_subscripts(blocks, 1) - 1 AS block_pos
-    FROM cur WHERE page_number <= 100
+    FROM cur
 ), lns AS (
     SELECT doc_id, page_number, block_pos, b.number AS block_number,
            unnest(b.lines) AS l, generate_subscripts(b.lines, 1) - 1 AS line_index
@@ -38,7 +38,7 @@ WITH cur AS (
                  AND NOT regexp_matches(text, '[\p{Ll}\x{aa}\x{ba}\x{2b0}-\x{2b8}\x{2c0}\x{2c1}\x{2e0}-\x{2e4}\x{345}\x{37a}\x{1d2c}-\x{1d6a}\x{1d78}\x{1d9b}-\x{1dbf}\x{2071}\x{207f}\x{2090}-\x{209c}\x{2170}-\x{217f}\x{24d0}-\x{24e9}\x{2c7c}\x{2c7d}\x{a69c}\x{a69d}\x{a770}\x{a7f8}\x{a7f9}\x{ab5c}-\x{ab5f}\p{Lt}]') THEN 1 ELSE 0 END AS all_caps,
            CASE WHEN suffix(text, '.') THEN 0 ELSE 1 END AS is_ending_with_fullstop,
            y0 AS distance_from_top, 0 AS label
-    FROM kept
+    FROM kept WHERE page_number <= 100
 ), stats AS (
     SELECT doc_id, avg(font_size) AS font_size_mean, stddev_pop(font_size) AS font_size_std,
            avg(x0) AS x0_mean, stddev_pop(x0) AS x0_std,
@@ -189,7 +189,7 @@ WITH cur AS (
     FROM cleaned AS c JOIN listing AS l USING (doc_id)
     WHERE length(c.clean) >= 30
 ), pages AS (SELECT doc_id, count(*) AS n FROM cur GROUP BY doc_id),
-lines AS (SELECT doc_id, count(*) AS n FROM feats GROUP BY doc_id),
+lines AS (SELECT doc_id, count(*) AS n FROM kept GROUP BY doc_id),
 pc AS (SELECT doc_id, count(*) AS n FROM paras GROUP BY doc_id),
 hc AS (SELECT doc_id, count(*) AS n FROM heads GROUP BY doc_id), st AS (
     SELECT f.doc_id, f.file_name AS document,

@@ -8,7 +8,6 @@ session without that setting gets a private temporary folder.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -73,7 +72,7 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 def model_dir(spark: SparkSession, tables_dir: str) -> str:
     """Where the heading model trained from the tables in tables_dir lives."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/models/heading_mlp_{key}"
 
 

@@ -27,6 +27,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_labelled_table(spark: SparkSession, root: str, name: str = "feature_rows") -> DataFrame:
+    """Read labelled feature rows after checking the file's own columns.
+
+    A fixed schema would fill a missing column with nulls, so the check comes
+    before it.
+    """
+    check_feature_columns(spark.read.parquet(table_path(root, name)).columns)
+    return read_table(spark, root, name)
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in names}
 
@@ -86,8 +96,11 @@ def read_feature_csv(spark: SparkSession, path: str,
 
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a labelled training CSV after checking its header for required columns."""
-    header = spark.read.option("header", "true").csv(path).columns
+    header = spark.read.options(**_CSV_OPTIONS).csv(path).columns
     check_feature_columns(header)
-    fields = [f for f in schemas.FEATURE_CSV.fields if f.name in header]
-    return (spark.read.schema(T.StructType(fields))
+    known = {f.name: f for f in schemas.FEATURE_CSV.fields}
+    # Spark matches CSV columns by position, so the schema follows the header.
+    fields = [known.get(name, T.StructField(name, T.StringType())) for name in header]
+    rows = (spark.read.schema(T.StructType(fields))
             .options(**_CSV_OPTIONS).option("multiLine", "true").csv(path))
+    return rows.select(*[name for name in header if name in known])

@@ -55,7 +55,7 @@ def test_paragraph_hyphen_join_and_min_length(spark):
     cur = pg.current_pages(pages_df(spark, [page(1, 7, 1, blocks)]))
     groups = pa.paragraph_groups(pa.paragraph_breaks(pg.para_lines(cur)))
     listing = st.document_listing(pdf_files_df(spark, [(7, "x.PDF", "c", None)]))
-    paras = pa.paragraphs(groups, listing).collect()
+    paras = pa.paragraphs(groups, pg.pages_of(cur, listing)).collect()
     assert [p.text for p in paras] == ["The quick brown fox jumps over the lazy dog and keeps running."]
     assert paras[0].document == "x.PDF" and paras[0].paragraph_id == 0
 
