@@ -56,17 +56,30 @@ def test_run_timestamp_is_utc_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-@pytest.mark.parametrize("query", [q.page_layout_upsert, q.paragraphs, q.labelled_features])
-def test_page_trees_are_never_dealt_by_document_alone(spark, small_dir, query):
+def trees_dealt_by_document(df) -> list[str]:
+    """Columns of exchanges that carry page content and deal it by doc_id alone."""
+    found, open_nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while open_nodes:
+        node = open_nodes.pop()
+        open_nodes += [node.children().apply(k) for k in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            dealt, columns = node.outputPartitioning().toString(), node.output().toString()
+            if re.match(r"hashpartitioning\(doc_id#\d+L?, \d+\)", dealt) and re.search(
+                    r"\b(blocks|spans|lines|text|clean)#", columns):
+                found.append(columns)
+    return found
+
+
+def test_page_trees_are_never_dealt_by_document_alone(spark, small_dir):
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {k: spark.conf.get(k) for k in settings}
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
-        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan()
-        exchanges = re.findall(r"Exchange hashpartitioning\(doc_id#\d+L, \d+\).*\n(.*)", plan.toString())
-        wide = [x for x in exchanges if re.search(r"\b(blocks|spans|lines|text|clean)#", x)]
-        assert not wide
+        pages, files = (tb.read_table(spark, small_dir, t) for t in ("page_layouts", "pdf_files"))
+        assert trees_dealt_by_document(pages.join(files, "doc_id", "left_semi"))
+        for query in (q.page_layout_upsert, q.paragraphs, q.labelled_features):
+            assert not trees_dealt_by_document(query(spark, small_dir)), query.__name__
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
