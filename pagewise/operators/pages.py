@@ -29,12 +29,13 @@ def usable_documents(pdf_files: DataFrame) -> DataFrame:
 
 
 def pages_of(page_layouts: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pages (doc_id, page_number) of ``documents``, with its other columns.
+    """The pages (doc_id, page_number) of ``documents``, with its other columns;
+    one row for each delivery of a page.
 
     Only these narrow rows are matched by document.  Page trees and lines are
     then joined by page, so a document with very many pages stays spread.
     """
-    return page_layouts.select(*PAGE_KEY).distinct().join(documents, "doc_id")
+    return page_layouts.select(*PAGE_KEY).join(documents, "doc_id")
 
 
 def current_pages(page_layouts: DataFrame, pdf_files: DataFrame | None = None) -> DataFrame:

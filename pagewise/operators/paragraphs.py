@@ -101,7 +101,7 @@ def paragraphs(groups: DataFrame, listed_pages: DataFrame, min_length: int = MIN
     by block position, then group."""
     w = Window.partitionBy(*pg.PAGE_KEY).orderBy("block_pos", "block_number", "group_no")
     return (groups.where(F.length("clean") >= F.lit(min_length))
-            .join(listed_pages.select(*pg.PAGE_KEY, "document"), pg.PAGE_KEY)
+            .join(listed_pages.select(*pg.PAGE_KEY, "document").distinct(), pg.PAGE_KEY)
             .withColumn("paragraph_id", (F.row_number().over(w) - 1).cast("int"))
             .select("doc_id", "document", "page_number", "paragraph_id",
                     F.col("clean").alias("text"), "x0", "y0", "x1", "y1"))

@@ -30,6 +30,7 @@ from pagewise.session import materialize
 
 MAX_DF = 0.85
 MAX_FEATURES = 10000
+VOCABULARY_PARTS = 32
 TOP_K = 15
 PARA_KEY = ["doc_id", "page_number", "paragraph_id"]
 
@@ -58,9 +59,13 @@ def fit_vocabulary(sets: DataFrame, paragraphs: DataFrame, pterms: DataFrame,
              .join(n, "doc_set_id", "inner"))
     if prune:
         stats = stats.where(F.col("df") <= F.lit(max_df) * F.col("n_paragraphs"))
-        w = Window.partitionBy("doc_set_id").orderBy(F.col("total_tf").desc(), F.col("term"))
-        stats = stats.withColumn("__r", F.row_number().over(w)).where(
-            F.col("__r") <= max_features).drop("__r")
+        # The first terms of a set are among the first of each part of it, so
+        # one task only ever sorts a part, then the few that are left.
+        stats = stats.withColumn("__part", F.pmod(F.xxhash64("term"), F.lit(VOCABULARY_PARTS)))
+        for keys in (["doc_set_id", "__part"], ["doc_set_id"]):
+            w = Window.partitionBy(*keys).orderBy(F.col("total_tf").desc(), F.col("term"))
+            stats = stats.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_features)
+        stats = stats.drop("__r", "__part")
     idf = F.log((F.lit(1.0) + F.col("n_paragraphs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     return stats.withColumn("idf", idf)
 
