@@ -118,16 +118,21 @@ def heading_levels(groups: DataFrame, geometry: str = "normalized") -> DataFrame
     return groups.withColumn("level", lvl)
 
 
-def outline(levels: DataFrame) -> DataFrame:
-    """Document outline: entry_no by page, y, group_no; entry 0 is TITLE."""
+def outline_entries(levels: DataFrame) -> DataFrame:
+    """Heading groups with ``entry_no`` (by page, y, group_no); entry 0 has level TITLE."""
     per_page = levels.groupBy(*pg.PAGE_KEY).agg(F.count(F.lit(1)).alias("__n"))
     per_page = ordered.sum_before(per_page, ["doc_id"], "page_number", "__n", "__before")
     return (levels.join(per_page.select(*pg.PAGE_KEY, "__before"), pg.PAGE_KEY, "left")
             .withColumn("entry_no", (F.col("__before") + F.col("group_no")).cast("int"))
-            .select("doc_id", "entry_no",
-                    F.when(F.col("entry_no") == 0, F.lit("TITLE")).otherwise(F.col("level"))
-                    .alias("level"),
-                    "text", F.col("page_number").cast("int").alias("page")))
+            .withColumn("level", F.when(F.col("entry_no") == 0, F.lit("TITLE"))
+                        .otherwise(F.col("level")))
+            .select("doc_id", "entry_no", "level", "text", "page_number", "y"))
+
+
+def outline(levels: DataFrame) -> DataFrame:
+    """Document outline: the level, text and page of each entry."""
+    return outline_entries(levels).select(
+        "doc_id", "entry_no", "level", "text", F.col("page_number").cast("int").alias("page"))
 
 
 def outline_json(outline_rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -159,6 +164,8 @@ def corpus_headings(levels: DataFrame, listing: DataFrame) -> DataFrame:
 
 HEADING_COLUMNS = ["doc_id", "document", "page_number", "group_no", "text", "level",
                    "position_from_top", "x_position", "font_size"]
+HEADING_SCHEMA = ("doc_id long, document string, page_number int, group_no int, text string, "
+                  "level string, position_from_top double, x_position double, font_size double")
 
 
 def sort_headings(headings: DataFrame) -> DataFrame:

@@ -53,3 +53,32 @@ def labelled_features(features: DataFrame, current_labels: DataFrame) -> DataFra
     return (features.drop("label")
             .join(current_labels.select(*LINE_KEY, F.col("is_heading").alias("label")),
                   LINE_KEY, "inner"))
+
+
+def carried_labels(labels: DataFrame, page_layouts: DataFrame) -> DataFrame:
+    """Where the line of each label is on the current extraction of its page.
+
+    A label belongs to the text that its annotator saw.  ``status`` says what
+    became of that text: ``kept`` at its place, ``moved`` to the one other
+    line that has it, ``ambiguous`` (several lines have it), ``lost`` (none
+    has), or ``missing`` if the label pointed at no line from the start.
+    ``new_block_number`` and ``new_line_index`` are set for kept and moved
+    labels.
+    """
+    labelled = page_layouts.join(labels.select(*pg.PAGE_KEY).distinct(), pg.PAGE_KEY, "left_semi")
+    seen_key = ["page_id", *LINE_KEY]
+    seen = (pg.kept_layout_lines(labelled.join(labels.select("page_id").distinct(), "page_id", "left_semi")
+                                 .dropDuplicates(["page_id"]), key=["page_id", *pg.PAGE_KEY])
+            .select(*seen_key, "text"))
+    place = F.struct(F.col("block_number").alias("new_block_number"),
+                     F.col("line_index").alias("new_line_index"))
+    # The lines of one page with one text.
+    places = (pg.kept_layout_lines(pg.current_pages(labelled))
+              .groupBy(*pg.PAGE_KEY, "text").agg(F.collect_set(place).alias("places")))
+    same, count = F.array_contains("places", place), F.size("places")
+    status = (F.when(F.col("text").isNull(), "missing").when(F.col("places").isNull(), "lost")
+              .when(same, "kept").when(count == 1, "moved").otherwise("ambiguous"))
+    new = F.when(F.col("status") == "kept", place).when(F.col("status") == "moved", F.get("places", F.lit(0)))
+    return (labels.join(seen, seen_key, "left").join(places, [*pg.PAGE_KEY, "text"], "left")
+            .withColumn("status", status).withColumn("new", new)
+            .select("label_id", "text", "is_heading", "status", "new.new_block_number", "new.new_line_index"))

@@ -89,21 +89,21 @@ def quarantined_pages(page_layouts: DataFrame, pdf_files: DataFrame) -> DataFram
 # flattening
 # ---------------------------------------------------------------------------
 
-def text_blocks(pages: DataFrame) -> DataFrame:
+def text_blocks(pages: DataFrame, key: list[str] = PAGE_KEY) -> DataFrame:
     """One row per block that has lines (image blocks give none)."""
     return (pages
-            .select(*PAGE_KEY, F.posexplode("blocks").alias("block_pos", "b"))
+            .select(*key, F.posexplode("blocks").alias("block_pos", "b"))
             .where(F.col("b.lines").isNotNull())
-            .select(*PAGE_KEY, "block_pos", F.col("b.number").alias("block_number"),
+            .select(*key, "block_pos", F.col("b.number").alias("block_number"),
                     F.col("b.lines").alias("lines")))
 
 
-def page_lines(pages: DataFrame) -> DataFrame:
+def page_lines(pages: DataFrame, key: list[str] = PAGE_KEY) -> DataFrame:
     """One row per line of every text block, with its spans array."""
-    return (text_blocks(pages)
-            .select(*PAGE_KEY, "block_pos", "block_number",
+    return (text_blocks(pages, key)
+            .select(*key, "block_pos", "block_number",
                     F.posexplode("lines").alias("line_index", "l"))
-            .select(*PAGE_KEY, "block_pos", "block_number", "line_index",
+            .select(*key, "block_pos", "block_number", "line_index",
                     F.col("l.bbox").alias("line_bbox"), F.col("l.spans").alias("spans")))
 
 
@@ -160,16 +160,19 @@ def layout_lines(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
     return _numbered(kept_layout_lines(pages, max_pages))
 
 
-def kept_layout_lines(pages: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """The kept heading-path lines of ``layout_lines`` before numbering."""
+def kept_layout_lines(pages: DataFrame, max_pages: int | None = None,
+                      key: list[str] = PAGE_KEY) -> DataFrame:
+    """The kept heading-path lines of ``layout_lines`` before numbering.
+
+    ``key`` names the columns of ``pages`` to carry along."""
     if max_pages is not None:
         pages = pages.where(F.col("page_number") <= F.lit(max_pages))
-    lines = page_lines(pages)
+    lines = page_lines(pages, key)
     first = F.get("spans", 0)
     last = F.get("spans", F.size("spans") - 1)
     text = tx.strip_unicode(tx.repair_misdecoded(_joined_span_text(F.col("spans"))))
     kept = (lines
-            .select(*PAGE_KEY, "block_pos", "block_number", "line_index",
+            .select(*key, "block_pos", "block_number", "line_index",
                     text.alias("text"),
                     first["size"].alias("font_size"), first["font"].alias("font"),
                     tx.flag(first["font"].contains("Bold")).alias("bold"),

@@ -32,6 +32,7 @@ MAX_DF = 0.85
 MAX_FEATURES = 10000
 VOCABULARY_PARTS = 32
 TOP_K = 15
+SUGGESTIONS = 10
 PARA_KEY = ["doc_id", "page_number", "paragraph_id"]
 
 
@@ -106,9 +107,9 @@ def query_weights(valid: DataFrame, req_sets: DataFrame, vocab: DataFrame) -> Da
     return _normalise(raw, ["request_id", "doc_set_id"])
 
 
-def fused_scores(filtered: DataFrame, sets: DataFrame, pterms: DataFrame, vocab: DataFrame,
-                 qweights: DataFrame) -> DataFrame:
-    """Cosine score of every filtered (request, paragraph); 0 without overlap.
+def shared_term_scores(sets: DataFrame, pterms: DataFrame, vocab: DataFrame,
+                       qweights: DataFrame) -> DataFrame:
+    """Cosine score of every (request, paragraph) that have a term in common.
 
     One aggregation per (set, paragraph) yields the vector norm and the few
     (term, weight) pairs whose term occurs in a query of the set (terms are
@@ -131,11 +132,17 @@ def fused_scores(filtered: DataFrame, sets: DataFrame, pterms: DataFrame, vocab:
             .select("doc_set_id", *PARA_KEY, "__norm", F.explode("__hits").alias("h"))
             .select("doc_set_id", *PARA_KEY, F.col("h.term").alias("term"),
                     (F.col("h.raw") / F.col("__norm")).alias("weight")))
-    dots = (hits.join(qweights.select("request_id", "doc_set_id", "term",
+    return (hits.join(qweights.select("request_id", "doc_set_id", "term",
                                       F.col("weight").alias("qw")),
                       ["doc_set_id", "term"], "inner")
             .groupBy("request_id", *PARA_KEY)
             .agg(F.sum(F.col("weight") * F.col("qw")).alias("score")))
+
+
+def fused_scores(filtered: DataFrame, sets: DataFrame, pterms: DataFrame, vocab: DataFrame,
+                 qweights: DataFrame) -> DataFrame:
+    """Cosine score of every filtered (request, paragraph); 0 without overlap."""
+    dots = shared_term_scores(sets, pterms, vocab, qweights)
     return (filtered.join(dots, ["request_id", *PARA_KEY], "left")
             .select("request_id", "doc_id", "document", "page_number", "paragraph_id",
                     F.least(F.lit(1.0), F.coalesce("score", F.lit(0.0))).alias("score")))
@@ -233,3 +240,31 @@ class Ranking:
                         F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
                         F.coalesce("paragraphs", F.lit(0)).cast("long").alias("paragraphs"),
                         F.coalesce("vocabulary", F.lit(0)).cast("long").alias("vocabulary")))
+
+
+def suggested_documents(valid: DataFrame, paragraphs: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
+    """The ``k`` documents that match each request best among those it doesn't list.
+
+    All paragraphs share one vocabulary.  A document counts by its best
+    paragraph (the first page on ties); documents without a common term are
+    left out.  Scores are compared to 12 digits, as sums differ beyond them.
+    """
+    paragraphs = materialize(paragraphs.select(*PARA_KEY, "document", "text"))
+    everything = F.lit(0).cast("long").alias("doc_set_id")
+    sets = paragraphs.select("doc_id").distinct().select(everything, "doc_id")
+    pterms = materialize(paragraph_terms(paragraphs))
+    vocab = materialize(fit_vocabulary(sets, paragraphs, pterms))
+    queries = materialize(query_weights(valid, valid.select("request_id", everything), vocab))
+    best = (shared_term_scores(sets, pterms, vocab, queries)
+            .groupBy("request_id", "doc_id")
+            .agg(F.max(F.struct(F.round("score", 12).alias("score"),
+                                (-F.col("page_number")).alias("before"))).alias("best"))
+            .select("request_id", "doc_id", "best.score", (-F.col("best.before")).alias("page_number"))
+            .where("score > 0"))
+    listed = valid.select("request_id", F.explode("documents.filename").alias("document")).distinct()
+    ranking = Window.partitionBy("request_id").orderBy(F.col("score").desc(), "doc_id")
+    return (best.join(paragraphs.select("doc_id", "document").distinct(), "doc_id")
+            .join(listed, ["request_id", "document"], "left_anti")
+            .withColumn("rank", F.row_number().over(ranking).cast("int")).where(F.col("rank") <= k)
+            .select("request_id", "rank", "doc_id", "document", "page_number",
+                    F.least("score", F.lit(1.0)).alias("score")))

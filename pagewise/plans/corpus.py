@@ -195,6 +195,12 @@ class Corpus:
         paras = materialize(self.paragraphs.select(*sc.PARAGRAPH_INPUT))
         return sc.section_titles(paras, self.headings if headings is None else headings)
 
+    @cached_property
+    def sections(self) -> DataFrame:
+        """Every heading of every listed document with the text below it."""
+        entries = materialize(hd.outline_entries(self.levels("normalized")))
+        return sc.document_sections(entries, self.paragraphs, self.listing)
+
     # statistics ---------------------------------------------------------------
     def doc_stats(self, headings: DataFrame | None = None, model_missing: bool = False) -> DataFrame:
         heads = None if model_missing else (self.headings if headings is None else headings)
@@ -247,6 +253,10 @@ class Corpus:
             heads = headings.join(ranked_docs, "doc_id", "left_semi")
         return sc.section_titles(paras, heads)
 
-    def analysis_output(self, headings: DataFrame | None = None) -> DataFrame:
-        return rp.analysis_output(self.valid_requests, self.top_k,
-                                  self.ranked_titles(headings), self.summaries)
+    def analysis_output(self, headings: DataFrame | None = None,
+                        requests: DataFrame | None = None) -> DataFrame:
+        """One answer per valid request, or per request_id of ``requests``."""
+        valid, ranked = self.valid_requests, self.top_k
+        if requests is not None:
+            valid, ranked = (rows.join(requests, "request_id", "left_semi") for rows in (valid, ranked))
+        return rp.analysis_output(valid, ranked, self.ranked_titles(headings), self.summaries)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from pagewise.operators import headings as hd
 from pagewise.operators import labels as lb
+from pagewise.operators import refresh as rf
+from pagewise.operators import relevance as rv
 from pagewise.operators import stats as st
 from pagewise.operators import training as tr
 from pagewise.plans.corpus import Corpus
@@ -66,6 +68,11 @@ def scored_headings(corpus: Corpus, model: PipelineModel) -> DataFrame:
     return tr.score_lines(model, corpus.features)
 
 
+def no_headings(spark: SparkSession) -> DataFrame:
+    """A heading table without rows."""
+    return spark.createDataFrame([], hd.HEADING_SCHEMA)
+
+
 def model_headings(corpus: Corpus, model: PipelineModel) -> DataFrame:
     """Corpus heading table built from model-predicted heading lines."""
     groups = corpus.heading_groups_from(scored_headings(corpus, model))
@@ -86,10 +93,23 @@ def document_outline_job(spark: SparkSession, tables_dir: str, model_path: str,
     heads = hd.corpus_headings(hd.heading_levels(groups, "normalized"), corpus.listing)
     ok = corpus.doc_stats(heads).where(F.col("status") == "success")
     result = hd.outline_json(outline, ok)
-    result.write.mode("overwrite").parquet(f"{out_dir}/outlines")
-    written = spark.read.parquet(f"{out_dir}/outlines")
-    (written.select("document", "json").repartition("document")
-     .write.mode("overwrite").partitionBy("document").text(f"{out_dir}/outline_json"))
+    return write_outlines(result, out_dir)
+
+
+def write_outlines(outlines: DataFrame, out_dir: str) -> DataFrame:
+    """Write one JSON file per document beside the table of all outlines; returns the table."""
+    outlines.write.mode("overwrite").parquet(f"{out_dir}/outlines")
+    written = outlines.sparkSession.read.parquet(f"{out_dir}/outlines")
+    tb.write_text_files(written.select("document", "json"), "document", f"{out_dir}/outline_json")
+    return written
+
+
+def write_answers(answers: DataFrame, out_dir: str) -> DataFrame:
+    """Write one JSON file per request beside the table of all answers; returns the table."""
+    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
+    written = answers.sparkSession.read.parquet(f"{out_dir}/answers")
+    tb.write_text_files(written.select(F.col("request_id").cast("string").alias("request"), "json"),
+                        "request", f"{out_dir}/output_json")
     return written
 
 
@@ -102,7 +122,7 @@ def corpus_headings_job(spark: SparkSession, tables_dir: str, model_path: str,
         heads = model_headings(corpus, PipelineModel.load(model_path))
         stats = corpus.doc_stats(heads)
     else:
-        heads = corpus.headings.limit(0)
+        heads = no_headings(spark)
         stats = corpus.doc_stats(model_missing=True)
     hd.sort_headings(heads.select(*hd.HEADING_COLUMNS)).write.mode("overwrite").parquet(
         f"{out_dir}/headings")
@@ -119,7 +139,7 @@ def paragraph_extraction_job(spark: SparkSession, tables_dir: str, out_dir: str)
     corpus.paragraphs.write.mode("overwrite").parquet(f"{out_dir}/paragraphs")
     paras = spark.read.parquet(f"{out_dir}/paragraphs")
     stats = st.doc_stats(corpus.listing, corpus.pdf_files, corpus.current,
-                         corpus.current.select("doc_id"), paras, corpus.headings.limit(0))
+                         corpus.current.select("doc_id"), paras, no_headings(spark))
     stats = stats.drop("headings")
     stats.write.mode("overwrite").parquet(f"{out_dir}/paragraph_stats")
     (spark.read.parquet(f"{out_dir}/paragraph_stats")
@@ -143,15 +163,24 @@ def persona_analysis_job(spark: SparkSession, tables_dir: str, model_path: str,
     if path_exists(spark, model_path):
         heads = model_headings(corpus, PipelineModel.load(model_path))
     else:
-        heads = corpus.headings.limit(0)
+        heads = no_headings(spark)
     heads.write.mode("overwrite").parquet(f"{out_dir}/headings")
-    answers = corpus.analysis_output(spark.read.parquet(f"{out_dir}/headings"))
-    answers.write.mode("overwrite").parquet(f"{out_dir}/answers")
-    written = spark.read.parquet(f"{out_dir}/answers")
-    (written.select(F.col("request_id").cast("string").alias("request"), "json")
-     .repartition("request").write.mode("overwrite").partitionBy("request")
-     .text(f"{out_dir}/output_json"))
-    return written
+    return write_answers(corpus.analysis_output(spark.read.parquet(f"{out_dir}/headings")), out_dir)
+
+
+def answer_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Find requests whose ranking has changed since their submission, because pages
+    were extracted later, and answer those again."""
+    corpus = Corpus(spark, tables_dir)
+    changed, then = rf.ranking_at_submission(corpus.valid_requests, corpus.request_documents,
+                                             corpus.table("page_layouts"), corpus.listing, corpus.k)
+    now = corpus.top_k.join(corpus.ranking.paragraphs.select(*rv.PARA_KEY, "text"), rv.PARA_KEY)
+    rf.compare_rankings(corpus.valid_requests, changed, then, now).write.mode("overwrite").parquet(
+        f"{out_dir}/comparison")
+    compared = spark.read.parquet(f"{out_dir}/comparison")
+    outdated = compared.where("outdated").select("request_id")
+    write_answers(corpus.analysis_output(requests=outdated), out_dir)
+    return compared
 
 
 def annotation_training_job(spark: SparkSession, tables_dir: str, model_path: str,

@@ -16,8 +16,10 @@ from pyspark.sql import types as T
 from pagewise import schemas
 from pagewise.operators import features as ft
 from pagewise.operators import headings as hd
+from pagewise.operators import labels as lb
 from pagewise.operators import pages as pg
 from pagewise.operators import paragraphs as pa
+from pagewise.operators import relevance as rv
 from pagewise.operators import stats as st
 from pagewise.operators import training as tr
 from pagewise.plans import jobs
@@ -30,10 +32,20 @@ def _c(spark, tables_dir) -> Corpus:
     return Corpus(spark, tables_dir)
 
 
+def _written(spark: SparkSession, run: str, **tables: DataFrame) -> DataFrame:
+    """Write ``tables`` to the folder of one run and return the first as written."""
+    out = run_dir(spark, run)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/{next(iter(tables))}")
+
+
 # pages, spans, lines --------------------------------------------------------
 
 def page_layout_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _c(spark, tables_dir).current_catalogued
+    """Write the current pages, and apart from them the extractions kept out."""
+    return _written(spark, "page_layout_upsert", current_pages=_c(spark, tables_dir).current_catalogued,
+                    quarantine=quarantined_pages(spark, tables_dir))
 
 
 def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +99,24 @@ def duplicate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # labels and features ----------------------------------------------------------
 
 def label_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _c(spark, tables_dir).current_labels
+    """Write the current labels, and apart from them those that point at no line."""
+    c = _c(spark, tables_dir)
+    return _written(spark, "label_upsert", current_labels=c.current_labels,
+                    quarantine=lb.quarantined_labels(c.line_labels, c.current))
+
+
+def label_carryover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry labels over to the current extraction of their page by line text.
+
+    Writes what became of each label, the carried labels at their new places,
+    and the others with the reason."""
+    c = _c(spark, tables_dir)
+    all_labels = _written(spark, "label_carryover", labels=lb.carried_labels(c.line_labels, c.page_layouts))
+    placed = F.col("status").isin("kept", "moved")
+    at = c.line_labels.drop("block_number", "line_index", "is_heading")
+    _written(spark, "label_carryover",
+             carried=at.join(all_labels.where(placed), "label_id"), quarantine=all_labels.where(~placed))
+    return all_labels
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,11 +159,13 @@ def outline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outline_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _c(spark, tables_dir)
     ok = c.doc_stats().where(F.col("status") == "success")
-    return hd.outline_json(c.outline("normalized"), ok)
+    return jobs.write_outlines(hd.outline_json(c.outline("normalized"), ok), run_dir(spark, "outline_json"))
 
 
 def headings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hd.sort_headings(_c(spark, tables_dir).headings.select(*hd.HEADING_COLUMNS))
+    """Write the headings of the corpus, sorted by document, page and position."""
+    heads = hd.sort_headings(_c(spark, tables_dir).headings.select(*hd.HEADING_COLUMNS))
+    return hd.sort_headings(_written(spark, "headings", headings=heads))
 
 
 def y_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +188,14 @@ def paragraph_text_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _c(spark, tables_dir).paragraphs.select(*pa.PARAGRAPH_COLUMNS)
+    """Write the paragraphs with counts and status per document."""
+    return (jobs.paragraph_extraction_job(spark, tables_dir, run_dir(spark, "paragraphs"))
+            .select(*pa.PARAGRAPH_COLUMNS))
+
+
+def document_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document cut into sections: headings, their parents and the text below."""
+    return _written(spark, "document_sections", sections=_c(spark, tables_dir).sections)
 
 
 def paragraph_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,7 +235,9 @@ def collection_corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # requests and relevance --------------------------------------------------------------
 
 def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _c(spark, tables_dir).validation
+    """Write which requests are valid, and the rejected ones with the reason."""
+    checked = _c(spark, tables_dir).validation
+    return _written(spark, "request_validation", checked=checked, rejects=checked.where("not valid"))
 
 
 def request_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,8 +291,15 @@ def extractive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).summaries
 
 
+def document_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten documents for each request that match it best among those it doesn't list."""
+    c = _c(spark, tables_dir)
+    return rv.suggested_documents(c.valid_requests, c.paragraphs)
+
+
 def analysis_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _c(spark, tables_dir).analysis_output()
+    """Write one JSON answer per valid request."""
+    return jobs.write_answers(_c(spark, tables_dir).analysis_output(), run_dir(spark, "analysis_output"))
 
 
 # training rows -----------------------------------------------------------------------
@@ -278,6 +325,13 @@ def shuffled_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def import_labelled_csv(spark: SparkSession, files: str) -> DataFrame:
+    """Write one training table from all labelled CSV files under ``files``, and
+    the rejected files with their required and found columns."""
+    rows, rejected = tb.import_labelled_csv(spark, files)
+    return _written(spark, "labelled_csv", rows=rows, rejected_files=rejected)
+
+
 # model ------------------------------------------------------------------------------
 
 _RUN_SCHEMA = T.StructType([
@@ -364,6 +418,11 @@ def persona_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.persona_analysis_job(spark, tables_dir, model_dir(spark, tables_dir), out)
 
 
+def answer_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer requests again whose ranked sections changed after their submission."""
+    return jobs.answer_refresh_job(spark, tables_dir, run_dir(spark, "answer_refresh_job"))
+
+
 def annotation_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "annotation_training_job")
     run = jobs.annotation_training_job(spark, tables_dir, model_dir(spark, tables_dir) + "_annot",

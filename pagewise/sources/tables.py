@@ -9,9 +9,11 @@ commas, quotes or newlines survive a round trip.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagewise import schemas
+from pagewise.session import materialize
 
 
 def table_path(root: str, name: str) -> str:
@@ -64,6 +66,10 @@ _CSV_OPTIONS = {
 }
 
 
+#: Stands for a quoted empty text while files are read; an unquoted one is null.
+QUOTED_EMPTY = "\0"
+
+
 def write_feature_csv(df: DataFrame, path: str, partition_by: str | None = "doc_id",
                       mode: str = "overwrite") -> None:
     """Write feature rows as CSV with a header, one file set per document.
@@ -74,12 +80,21 @@ def write_feature_csv(df: DataFrame, path: str, partition_by: str | None = "doc_
     cols = list(schemas.FEATURE_CSV_COLUMNS)
     if partition_by and partition_by in df.columns:
         cols = cols + [partition_by]
-    writer = df.select(*cols).write.mode(mode).options(**_CSV_OPTIONS)
+    rows = df.select(*cols)
+    if partition_by and partition_by in df.columns:
+        rows = rows.repartition(partition_by)  # one file for each document
+    writer = rows.write.mode(mode).options(**_CSV_OPTIONS)
     if partition_by and partition_by in df.columns:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
 
 
+def write_text_files(rows: DataFrame, name: str, path: str) -> None:
+    """Write ``rows`` (column ``name`` and a text) as one file for each name, in
+    a folder called after it."""
+    rows.repartition(name).write.mode("overwrite").partitionBy(name).text(path)
+
+
 def read_feature_csv(spark: SparkSession, path: str,
                      schema: T.StructType | None = None,
                      partition_column: str | None = "doc_id") -> DataFrame:
@@ -104,3 +119,45 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     rows = (spark.read.schema(T.StructType(fields))
             .options(**_CSV_OPTIONS).option("multiLine", "true").csv(path))
     return rows.select(*[name for name in header if name in known])
+
+
+def labelled_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, ``found`` (its columns) and ``accepted`` of each CSV file under ``path``.
+
+    A file is accepted if its header names all required columns, in any order.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .where("_metadata.file_block_start = 0")
+             .select(F.col("_metadata.file_path").alias("file"), "value",
+                     F.monotonically_increasing_id().alias("line")))
+    required = F.array(*map(F.lit, schemas.REQUIRED_FEATURE_COLUMNS))
+    names = F.transform(F.split("header", ","), lambda c: F.trim(F.regexp_replace(c, '["\ufeff]', "")))
+    return (lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+            .select("file", names.alias("found"))
+            .withColumn("accepted", F.size(F.array_except(required, "found")) == 0))
+
+
+def import_labelled_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Training rows of all labelled CSV files under ``path``, and the rejected files.
+
+    Columns are matched by name, file by file; files that lack a required
+    column are rejected whole (``file``, ``required``, ``found``).  Rows with
+    a null are left out.  All files are read in one scan by position, and
+    each row finds its columns through its file's header.
+    """
+    files = materialize(labelled_csv_files(spark, path))
+    width = files.agg(F.max(F.size("found"))).first()[0] or 1
+    cells = [f"c{k}" for k in range(width)]
+    rows = (spark.read.schema(", ".join(f"{c} string" for c in cells)).options(**_CSV_OPTIONS)
+            .option("multiLine", "true").option("recursiveFileLookup", "true")
+            .option("emptyValue", QUOTED_EMPTY).csv(path)
+            .select(F.transform(F.array(*cells), lambda c: F.when(c == QUOTED_EMPTY, "").otherwise(c)).alias("cells"),
+                    F.col("_metadata.file_path").alias("file")))
+    types = {f.name: f.dataType for f in schemas.FEATURE_ROWS.fields}
+    value = lambda name: F.get("cells", F.array_position("found", F.lit(name)).cast("int") - 1)
+    training = (rows.join(files.where("accepted"), "file")
+                .select(*[value(c).try_cast(types[c]).alias(c) for c in schemas.REQUIRED_FEATURE_COLUMNS])
+                .na.drop(how="any"))
+    rejected = files.where("not accepted").select(
+        "file", F.array(*map(F.lit, schemas.REQUIRED_FEATURE_COLUMNS)).alias("required"), "found")
+    return training, rejected
