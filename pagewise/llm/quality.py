@@ -2,14 +2,14 @@
 
 The model is an interpolated modified Kneser-Ney model over UTF-8 bytes that
 are mapped to 48 symbols: letters, capitals, digits, white space, signs and a
-few classes of accented letters.  With four symbols to an n-gram, the table of
-all n-grams has 48^4 cells (21 MB) whatever the size of the corpus.  That
-bound makes both count joins cheap:
+few classes of accented letters.
 
-* training: every task counts the n-grams of its own trusted documents, the
-  counts are added up per n-gram, spread over the cluster;
-* scoring: the table goes to every task and is looked up for whole documents,
-  so neither texts nor their n-grams are shuffled.
+* Training: every task counts the n-grams of its own trusted documents, the
+  counts are added up per n-gram, spread over the cluster.
+* Scoring: the n-gram table is cut into shards.  Each document's n-gram counts
+  go to the shards that hold their n-grams, packed for many documents at a
+  time.  A shard returns its part of each document's log probability, and the
+  sum of the parts gives the perplexity.  No text is shuffled for it.
 
 A document is rejected if its perplexity lies outside the range that trusted
 documents of its language and length have, at the given quantiles.  Text that
@@ -18,9 +18,11 @@ is too regular (one phrase repeated) falls below that range, junk above it.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.session import materialize
@@ -31,6 +33,13 @@ TAIL = 0.002
 LEAST_TRUSTED = 50
 LONGEST_CLASS = 12
 BLOCK = 1 << 22
+#: Trusted documents that train the model, at most.
+TRAINING_DOCUMENTS = 200_000
+SHARDS = 7
+DOCUMENTS_PER_PART = 100_000
+#: N-grams packed into one set of rows.
+PACKED = 1 << 21
+NO_ID = -(1 << 63)
 
 
 def _symbol_table() -> bytes:
@@ -126,25 +135,86 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
 
 def train(trusted: DataFrame) -> np.ndarray:
     """Fit the model to every document of ``trusted``; at most 48^4 counts come back."""
-    counts = count_ngrams(trusted.where("text is not null")).toPandas()
+    counts = count_ngrams(trusted).toPandas()
     return log_probabilities(counts["cell"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
 
 
-def perplexity_function(spark: SparkSession, model: np.ndarray):
-    """A column function: the perplexity per byte of a text (null if it has none)."""
-    shared = spark.sparkContext.broadcast(model)
+def pack(numbers: np.ndarray, kind: str = "<u4") -> bytes:
+    """Compress whole numbers; those bytes that are mostly zero lie together."""
+    numbers = np.ascontiguousarray(numbers, kind)
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def unpack(data: bytes, kind: str = "<u4") -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
 
-    def score(text: str | None) -> float | None:
-        total, size = 0.0, 0
-        for codes in code_blocks(text or ""):
-            total, size = total + float(shared.value[codes].sum(dtype=np.float64)), size + len(codes)
-        return float(np.exp(-total / size)) if size else None
 
-    @F.pandas_udf("double")
-    def perplexity(texts: pd.Series) -> pd.Series:
-        return pd.Series([score(t) for t in texts], dtype="Float64")
+def packed_counts(docs: DataFrame, parts: int) -> DataFrame:
+    """The n-gram counts of all documents (``id``, ``text``), for each shard of the table.
+
+    A row holds those of many documents: their ids, how many different
+    n-grams each has in the shard, and each n-gram's place and count.
+    """
 
-    return perplexity
+    def rows(ids: list, cells: list, counts: list, part: int) -> pd.DataFrame:
+        owner = np.repeat(np.arange(len(ids)), [len(c) for c in cells])
+        cells, counts = np.concatenate(cells), np.concatenate(counts)
+        out = []
+        for shard in range(SHARDS):
+            own = np.flatnonzero(cells % SHARDS == shard)
+            places = cells[own] // SHARDS
+            out.append((shard, part, pack(np.diff(ids, prepend=0), "<i8"),
+                        pack(np.bincount(owner[own], minlength=len(ids))),
+                        pack(np.diff(places, prepend=0).astype("<i4").view("<u4")), pack(counts[own])))
+        return pd.DataFrame(out, columns=["shard", "part", "ids", "sizes", "places", "counts"])
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        part, ids, cells, counts, size = TaskContext.get().partitionId(), [], [], [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["id"], batch["text"]):
+                for codes in code_blocks(text):
+                    found, n = np.unique(codes, return_counts=True)
+                    ids.append(doc_id), cells.append(found), counts.append(n)
+                    size += len(found)
+                if size >= PACKED:
+                    yield rows(ids, cells, counts, part % parts)
+                    part, ids, cells, counts, size = part + 1, [], [], [], 0
+        if ids:
+            yield rows(ids, cells, counts, part % parts)
+
+    return docs.mapInPandas(
+        run, "shard int, part int, ids binary, sizes binary, places binary, counts binary")
+
+
+def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    """``id``, ``n_bytes`` and ``perplexity`` (per byte) of the documents (``id``,
+    ``text``) that have any text; rows with one id are scored together."""
+    parts = -(-docs.count() // DOCUMENTS_PER_PART) or 1
+    table = materialize(docs.sparkSession.createDataFrame(
+        [(shard, zlib.compress(model[shard::SHARDS].tobytes(), 1)) for shard in range(SHARDS)],
+        "shard int, model binary"))
+    table = table.select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+
+    def partial(counted: pd.DataFrame, given: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"id": [], "log": [], "n": []}).astype({"id": "int64", "n": "int64"})]
+        if len(counted):
+            logs = np.frombuffer(zlib.decompress(given["model"].iloc[0]), np.float32)
+        for ids, sizes, places, counts in zip(*(counted[c] for c in ("ids", "sizes", "places", "counts"))):
+            ids, counts = np.cumsum(unpack(ids, "<i8")), unpack(counts).astype(np.int64)
+            owner = np.repeat(np.arange(len(ids)), unpack(sizes))
+            places = np.cumsum(unpack(places).view("<i4"), dtype=np.int64)
+            found.append(pd.DataFrame({
+                "id": ids, "log": np.bincount(owner, counts * logs[places].astype(np.float64), len(ids)),
+                "n": np.bincount(owner, counts, len(ids)).astype(np.int64)}))
+        return pd.concat(found)
+
+    key = ["shard", "part"]
+    return (packed_counts(docs, parts).groupBy(*key).cogroup(table.groupBy(*key))
+            .applyInPandas(partial, "id long, log double, n long")
+            .groupBy("id").agg(F.sum("n").alias("n_bytes"), F.exp(-F.sum("log") / F.sum("n")).alias("perplexity")))
 
 
 def _ranges(trusted: DataFrame, keys: list[str], tail: float, least_trusted: int,
@@ -157,65 +227,59 @@ def _ranges(trusted: DataFrame, keys: list[str], tail: float, least_trusted: int
         .where(F.col("trusted") >= least_trusted).drop("trusted"))
 
 
+def _id(docs: DataFrame) -> Column:
+    return F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID))
+
+
 class QualityModel:
     """A language model of trusted documents with its ranges of perplexity.
 
     Trusted documents are those that ``labels`` (doc_id, quality, toxic) calls
-    good and not toxic; all of them train the model and set the ranges.  Short
-    texts vary more, so each doubling of length, up to 4 kB, has a range of its
-    own; where fewer than ``least_trusted`` trusted documents are of that
-    length, the range of the whole language counts.  A language without a range
-    keeps its documents.  Empty and null texts are rejected.
+    good and not toxic.  At most ``training_documents`` of them, drawn by a hash
+    of their ids, train the model; all of them set the ranges.  Short texts
+    vary more, so each doubling of length, up to 4 kB, has a range of its own;
+    where fewer than ``least_trusted`` trusted documents are of that length, the
+    range of the whole language counts.  A language without a range keeps its
+    documents.  Empty and null texts are rejected.  Rows with one doc_id, or
+    with none, are judged together.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, tail: float = TAIL,
-                 least_trusted: int = LEAST_TRUSTED):
-        trusted = (labels.where("quality = 1 and coalesce(toxic, 0) = 0")
-                   .select(F.col("doc_id").cast("long")).distinct())
-        # Labels grow with the documents, so both are dealt by doc_id at any size.
-        texts = docs.select(F.col("doc_id").cast("long"), "text").join(
-            trusted.hint("shuffle_hash"), "doc_id", "left_semi")
-        self.perplexity = perplexity_function(docs.sparkSession, train(texts))
-        self.scored = materialize(docs.select(
-            F.col("doc_id").cast("long"), "lang", self._bytes().alias("n_bytes"),
-            self.perplexity("text").alias("perplexity")))
-        known = materialize(self.scored.where("perplexity is not null").join(trusted, "doc_id", "left_semi")
-                            .select("lang", self._length(F.col("n_bytes")).alias("length"), "perplexity"))
+                 least_trusted: int = LEAST_TRUSTED, training_documents: int = TRAINING_DOCUMENTS):
+        trusted = materialize(labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
+                              .select(F.col("doc_id").cast("long").alias("id")).distinct())
+        # A bounded number of ids, so the texts stay where they are read.
+        drawn = F.broadcast(trusted.orderBy(F.xxhash64("id"), "id").limit(training_documents))
+        texts = docs.select(_id(docs).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+        scores = score(texts, train(texts.join(drawn, "id", "left_semi")))
+        languages = docs.select(_id(docs).alias("id"), "lang").groupBy("id").agg(F.min("lang").alias("lang"))
+        self.scored = materialize(languages.join(scores, "id", "left").select(
+            "id", "lang", F.coalesce("n_bytes", F.lit(0)).alias("n_bytes"), "perplexity"))
+        known = materialize(self.scored.where("perplexity is not null").join(trusted, "id", "left_semi")
+                            .select("lang", self._length().alias("length"), "perplexity"))
         self.by_length = _ranges(known, ["lang", "length"], tail, least_trusted, "near")
         self.by_language = _ranges(known, ["lang"], tail, least_trusted, "wide")
 
     @staticmethod
-    def _bytes() -> Column:
-        return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-
-    @staticmethod
-    def _length(n_bytes: Column) -> Column:
-        return F.least(F.floor(F.log2(F.greatest(n_bytes, F.lit(1)))).cast("int"), F.lit(LONGEST_CLASS))
-
-    def judged(self, rows: DataFrame, lang: Column, n_bytes: Column, perplexity: Column) -> DataFrame:
-        """``rows`` with ``allowed`` (lowest and highest perplexity) and ``keep``."""
-        allowed = F.coalesce("near", "wide")
-        keep = perplexity.isNotNull() & F.coalesce(perplexity.between(allowed[0], allowed[1]), F.lit(True))
-        return (rows
-                .join(self.by_length, lang.eqNullSafe(F.col("near_lang"))
-                      & (self._length(n_bytes) == F.col("near_length")), "left")
-                .join(self.by_language, lang.eqNullSafe(F.col("wide_lang")), "left")
-                .select(*rows.columns, allowed.alias("allowed"), keep.alias("keep")))
+    def _length() -> Column:
+        n_bytes = F.greatest("n_bytes", F.lit(1))
+        return F.least(F.floor(F.log2(n_bytes)).cast("int"), F.lit(LONGEST_CLASS))
 
     def judgements(self) -> DataFrame:
         """``doc_id``, ``lang``, ``n_bytes``, ``perplexity``, ``lowest``, ``highest``
         and ``keep`` of each document."""
-        rows = self.judged(self.scored, F.col("lang"), F.col("n_bytes"), F.col("perplexity"))
-        return rows.select("doc_id", "lang", "n_bytes", "perplexity", F.col("allowed")[0].alias("lowest"),
-                           F.col("allowed")[1].alias("highest"), "keep")
+        allowed, perplexity = F.coalesce("near", "wide"), F.col("perplexity")
+        keep = perplexity.isNotNull() & F.coalesce(perplexity.between(allowed[0], allowed[1]), F.lit(True))
+        return (self.scored
+                .join(self.by_length, F.col("lang").eqNullSafe(F.col("near_lang"))
+                      & (self._length() == F.col("near_length")), "left")
+                .join(self.by_language, F.col("lang").eqNullSafe(F.col("wide_lang")), "left")
+                .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "lang", "n_bytes", "perplexity",
+                        allowed[0].alias("lowest"), allowed[1].alias("highest"), keep.alias("keep")))
 
     def kept(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs`` to keep, with all their columns.
-
-        Texts are scored again where they are read: that is cheaper than to
-        shuffle them for a join with their judgements.
-        """
-        rows = docs.select(F.struct(*docs.columns).alias("row"), self._bytes().alias("n_bytes"),
-                           self.perplexity("text").alias("perplexity"))
-        judged = self.judged(rows, F.col("row.lang"), F.col("n_bytes"), F.col("perplexity"))
-        return judged.where("keep").select("row.*")
+        """The rows of ``docs`` to keep, with all their columns."""
+        judged = self.judgements().where("not keep")
+        rejected = materialize(judged.select(_id(judged).alias("rejected")))
+        # Rejected documents grow with all documents, so both are dealt by id at any size.
+        return docs.join(rejected.hint("shuffle_hash"), _id(docs) == rejected["rejected"], "left_anti")
