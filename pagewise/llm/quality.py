@@ -40,6 +40,8 @@ DOCUMENTS_PER_PART = 100_000
 #: N-grams packed into one set of rows.
 PACKED = 1 << 21
 NO_ID = -(1 << 63)
+#: Decimal places of a logarithm of perplexity.
+LOG_DIGITS = 4
 
 
 def _symbol_table() -> bytes:
@@ -214,16 +216,22 @@ def score(docs: DataFrame, model: np.ndarray) -> DataFrame:
     key = ["shard", "part"]
     return (packed_counts(docs, parts).groupBy(*key).cogroup(table.groupBy(*key))
             .applyInPandas(partial, "id long, log double, n long")
-            .groupBy("id").agg(F.sum("n").alias("n_bytes"), F.exp(-F.sum("log") / F.sum("n")).alias("perplexity")))
+            .groupBy("id").agg(F.sum("n").alias("n_bytes"),
+                               # Rounded, so the order of the parts doesn't show.
+                               F.exp(F.round(-F.sum("log") / F.sum("n"), LOG_DIGITS)).alias("perplexity")))
 
 
 def _ranges(trusted: DataFrame, keys: list[str], tail: float, least_trusted: int,
             prefix: str) -> DataFrame:
-    """The perplexities between the two tails of each group, one row per group."""
+    """The lowest and highest perplexity between the two tails of each group.
+
+    Exact quantiles; rounded perplexities have a bounded number of values.
+    """
+    quantile = lambda share: F.expr(f"percentile_disc({share:f}) within group (order by perplexity)")
     return materialize(
         trusted.groupBy(*[F.col(k).alias(f"{prefix}_{k}") for k in keys])
         .agg(F.count("*").alias("trusted"),
-             F.percentile_approx("perplexity", [tail, 1 - tail], 10000).alias(prefix))
+             F.array(quantile(tail), quantile(1 - tail)).alias(prefix))
         .where(F.col("trusted") >= least_trusted).drop("trusted"))
 
 
