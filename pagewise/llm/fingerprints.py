@@ -27,6 +27,8 @@ BANDS = 32
 SIMILARITY = 0.8
 BLOCK = 1 << 20
 EMPTY = 0xFFFFFFFF
+#: Texts in a block of one band; a task compares those of two blocks.
+TEXTS_PER_BLOCK = 2048
 
 
 class Hasher:
@@ -145,8 +147,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Two texts are linked if they share a band of their fingerprints and the
     Jaccard similarity of their shingle sets reaches ``similarity``.  Equal
     texts are collapsed first, so a band holds different texts only; a search
-    from link to link then avoids comparing all pairs of a large group.  Null
-    and empty texts form one class.
+    from link to link then avoids comparing all pairs of a large group.  A band
+    that very many texts share is cut into blocks, and every two blocks meet in
+    a task of their own.  Null and empty texts form one class.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     digests = materialize(texts.select("doc_id", F.md5("text").alias("digest")))
@@ -166,15 +169,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     bands = materialize(firsts.select("node", F.posexplode(F.array(
         *[F.xxhash64(F.substring("fingerprint", k * width + 1, width)) for k in range(BANDS)]
     )).alias("band", "part")))
-    shared = materialize(bands.groupBy("band", "part").count().where("count > 1").drop("count"))
+    shared = materialize(bands.groupBy("band", "part").count().where("count > 1").select(
+        "band", "part", F.ceil(F.col("count") / TEXTS_PER_BLOCK).alias("blocks")))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    meeting = bands.join(shared, ["band", "part"]).select(
+        "node", "band", "part", own.alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    blocks = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
 
     def links(batch: pd.DataFrame) -> pd.DataFrame:
         sets = [np.frombuffer(s, "<u4") for s in batch["shingles"]]
         return pd.DataFrame(_linked(batch["node"].tolist(), sets, similarity), columns=["a", "b"])
 
     classes = smallest_reachable(
-        bands.join(shared, ["band", "part"]).join(firsts.select("node", "shingles"), "node")
-        .groupBy("band", "part").applyInPandas(links, "a long, b long"))
+        meeting.select("node", "band", "part", *blocks).join(firsts.select("node", "shingles"), "node")
+        .groupBy("band", "part", "low", "high").applyInPandas(links, "a long, b long"))
     named = materialize(nodes.join(classes, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("class_id")))
     return digests.join(named, "digest").select("doc_id", "class_id")
