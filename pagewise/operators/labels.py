@@ -36,11 +36,14 @@ def resolve_labels(labels: DataFrame) -> DataFrame:
                     "n_labels", "conflicting"))
 
 
+def labels_of_lines(labels: DataFrame, line_keys: DataFrame) -> DataFrame:
+    """Current label of every labelled line that ``line_keys`` lists."""
+    return resolve_labels(labels).join(line_keys, LINE_KEY, "left_semi").select(*LABEL_COLUMNS)
+
+
 def label_upsert(labels: DataFrame, current: DataFrame) -> DataFrame:
     """Current label of every labelled line that exists in the current pages."""
-    return (resolve_labels(labels)
-            .join(existing_line_keys(current), LINE_KEY, "left_semi")
-            .select(*LABEL_COLUMNS))
+    return labels_of_lines(labels, existing_line_keys(current))
 
 
 def quarantined_labels(labels: DataFrame, current: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from layouts import block, line, page, pages_df, pdf_files_df, span
 from pagewise import schemas
+from pagewise.operators import labels as lb
 from pagewise.operators import pages as pg
 from pagewise.operators import report as rp
 from pagewise.operators import stats as st
@@ -45,6 +46,28 @@ def test_page_stream_goes_on_after_a_batch_without_usable_pages(spark, tmp_path)
     assert spark.read.schema(schemas.PAGE_LAYOUTS).parquet(f"{out}/quarantine").count() == 1
 
 
+def test_small_batch_leaves_other_documents_pages_in_place(spark, tmp_path):
+    files = pdf_files_df(spark, [(k, f"{k}.pdf", "c", None) for k in range(20)])
+    source, out = str(tmp_path / "in"), tmp_path / "out"
+    text = [block(0, line(span("Some text", y0=100)))]
+    first = [page(100 * k + n, k, n, text) for k in range(20) for n in (1, 2, 3)]
+    again = [page(9000 + n, 7, n, text) for n in (1, 2, 3)]
+    written = []
+    for rows in (first, again):
+        pages_df(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        current = up.stream_page_upsert(spark, source, files, str(out))
+        written.append({(f.parent.name, f.name) for f in out.glob("current/bucket=*/*.parquet")})
+    assert len({bucket for bucket, _ in written[0] - written[1]}) == 1 < len({b for b, _ in written[0]})
+    assert {r.page_id for r in current.where("doc_id = 7").collect()} == {9001, 9002, 9003}
+    assert current.count() == 60 and current.where("versions = 2").count() == 3
+
+
+def test_label_stream_equals_batch(spark, small_dir):
+    stream, batch = (query(spark, small_dir).select(*lb.LABEL_COLUMNS).collect()
+                     for query in (up.label_stream_upsert, q.label_upsert))
+    assert len(stream) == len(batch) > 0 and set(stream) == set(batch)
+
+
 def test_run_timestamp_is_utc_in_any_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     stamp = lambda: spark.range(1).select(rp.run_timestamp()).first()[0][:13]
