@@ -26,8 +26,12 @@ CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PHONE = r"(?:(?<![\w(])\+?1[ .-]?)?(?:(?<!\w)\(\d{3}\) ?|(?<![\w.-])\d{3}[.-])\d{3}[ .-]\d{4}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
-ASSIGNED = r"""(?<=password=|passwd=|secret=|token=)[^\s"'&;,]++"""
-LONG_HEX = r"(?<!\w)[0-9a-f]{32,64}(?!\w)"
+#: A name and its sign, as in ``token=``, ``PASSWORD = "`` and ``"secret"='``.
+ASSIGNMENT = r"""(?i:password|passwd|secret|token)["']?[ \t]*+=++[ \t]*+["']?"""
+#: A quoted value goes on to the closing quote, another one to the next space or sign.
+ASSIGNED = (ASSIGNMENT + rf"""(?:{EMAIL}|(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(?=')"""
+            r"""|[^\s"'&;,]++)""")
+LONG_HEX = r"(?<!\w)[0-9A-Fa-f]{32,64}(?!\w)"
 
 #: Tried in this order at every place of a text.
 CANDIDATE = "|".join([EMAIL, ASSIGNED, ACCESS_KEY, LONG_HEX, DATE, IPV4, SOCIAL, PHONE, CARD])
@@ -121,7 +125,7 @@ def _card(found: Column, key: str) -> Column:
     body = F.concat(digits.substr(1, 1), permute_text(inner, key, "card"))
     check = F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
     return F.when(F.pmod(_luhn_sum(digits), F.lit(10)) == 0,
-                  _refill(found, F.concat(body, check))).otherwise(found)
+                  _refill(found, F.concat(body, check)))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -131,7 +135,7 @@ def _address(found: Column, key: str) -> Column:
     dotted = F.array_join(F.transform(
         F.array(*[F.lit(x).cast("long") for x in (24, 16, 8, 0)]),
         lambda by: F.pmod(F.floor(moved / F.pow(F.lit(2), by)), F.lit(256)).cast("long").cast("string")), ".")
-    return F.when(F.forall(parts, lambda p: p < 256), dotted).otherwise(found)
+    return F.when(F.forall(parts, lambda p: p < 256), dotted)
 
 
 def _date(found: Column, key: str) -> Column:
@@ -140,7 +144,7 @@ def _date(found: Column, key: str) -> Column:
     days = CALENDAR_SIDES[0] * CALENDAR_SIDES[1]
     moved = F.date_add(F.lit(CALENDAR_START).cast("date"),
                        permute_number(day, CALENDAR_SIDES, key, "date").cast("int"))
-    return F.when(day.between(0, days - 1), F.date_format(moved, "yyyy-MM-dd")).otherwise(found)
+    return F.when(day.between(0, days - 1), F.date_format(moved, "yyyy-MM-dd"))
 
 
 def _email(found: Column, key: str) -> Column:
@@ -152,16 +156,21 @@ def _email(found: Column, key: str) -> Column:
                     permute_text(host, key, "host"), F.lit("."), top)
 
 
-def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one candidate; the candidate itself if it isn't valid."""
+def pseudonym(found: Column, key: str, assigned: Column) -> Column:
+    """The pseudonym of one candidate; the candidate itself if it isn't valid.
+
+    Where ``assigned`` holds, the candidate is a secret whatever it looks like.
+    """
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
-    return (F.when(whole(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), _email(found, key))
-            .when(whole(r"\d{4}-\d{2}-\d{2}"), _date(found, key))
-            .when(whole(r"\d{1,3}(?:\.\d{1,3}){3}"), _address(found, key))
-            .when(whole(r"\d(?:[ -]?\d){12,18}"), _card(found, key))
-            .when(found.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(
-                found.substr(F.lit(5), F.length(found)), key, "access")))
-            .otherwise(permute_text(found, key, "text")))
+    date, address, card = r"\d{4}-\d{2}-\d{2}", r"\d{1,3}(?:\.\d{1,3}){3}", r"\d(?:[ -]?\d){12,18}"
+    valid = (F.when(whole(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), _email(found, key))
+             .when(whole(date), _date(found, key))
+             .when(whole(address), _address(found, key))
+             .when(whole(card), _card(found, key))
+             .when(found.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(
+                 found.substr(F.lit(5), F.length(found)), key, "access"))))
+    secret = assigned | ~whole(f"{date}|{address}|{card}")
+    return F.coalesce(valid, F.when(secret, permute_text(found, key, "text")), found)
 
 
 def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
@@ -171,8 +180,11 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     text without personal data stays as it is.
     """
     text = F.col(column)
-    found = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
-                        lambda m: pseudonym(m, key))
+    name = lambda m: F.regexp_extract(m, f"^{ASSIGNMENT}", 0)
+    # The name and the sign of an assignment stay.
+    parts = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda m: F.struct(
+        name(m).alias("name"), m.substr(F.length(name(m)) + 1, F.length(m)).alias("value")))
+    found = F.transform(parts, lambda p: F.concat(p["name"], pseudonym(p["value"], key, p["name"] != "")))
     between = F.split(text, CANDIDATE, -1)
     replaced = F.array_join(F.zip_with(
         between, found, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
