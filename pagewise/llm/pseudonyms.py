@@ -22,7 +22,6 @@ ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w./-])\d{4}-\d{2}-\d{2}(?![\w/-])"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PHONE = r"(?:(?<![\w(])\+?1[ .-]?)?(?:(?<!\w)\(\d{3}\) ?|(?<![\w.-])\d{3}[.-])\d{3}[ .-]\d{4}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)"
@@ -33,8 +32,15 @@ ASSIGNED = (ASSIGNMENT + rf"""(?:{EMAIL}|(?<=")[^"\r\n]++(?=")|(?<=')[^'\r\n]++(
             r"""|[^\s"'&;,]++)""")
 LONG_HEX = r"(?<!\w)[0-9A-Fa-f]{32,64}(?!\w)"
 
+GROUP = r"\d++(?!\w|-(?!\d))"
+#: A run of numbers, 13 digits or more, that may hold cards; other kinds of data end it.
+NUMBERS = (rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}}){GROUP}"
+           rf"(?:[ -](?!{'|'.join([EMAIL, LONG_HEX, DATE, IPV4, SOCIAL, PHONE])}){GROUP})*+")
+#: Digits in each group of the usual card layouts.
+CARD_LAYOUT = "^(?:1[3-9]|4,4,4,4|4,6,[45])$"
+
 #: Tried in this order at every place of a text.
-CANDIDATE = "|".join([EMAIL, ASSIGNED, ACCESS_KEY, LONG_HEX, DATE, IPV4, SOCIAL, PHONE, CARD])
+CANDIDATE = "|".join([EMAIL, ASSIGNED, ACCESS_KEY, LONG_HEX, DATE, IPV4, SOCIAL, PHONE, NUMBERS])
 
 #: The Gregorian calendar repeats after 400 years = 146097 = 189 * 773 days.
 CALENDAR_START, CALENDAR_SIDES = "1800-01-01", (189, 773)
@@ -118,14 +124,59 @@ def _refill(template: Column, digits: Column) -> Column:
         lambda s: s["out"])
 
 
-def _card(found: Column, key: str) -> Column:
+def _card(digits: Column, key: str) -> Column:
     """Permute all but the first and the last digit, then set the check digit."""
-    digits = F.regexp_replace(found, "[ -]", "")
     inner = digits.substr(F.lit(2), F.length(digits) - 2)
     body = F.concat(digits.substr(1, 1), permute_text(inner, key, "card"))
-    check = F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    return F.when(F.pmod(_luhn_sum(digits), F.lit(10)) == 0,
-                  _refill(found, F.concat(body, check)))
+    return F.concat(body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _cards(found: Column, key: str) -> Column:
+    """Replace the cards in a run of numbers; null if there are none.
+
+    A card is made of whole groups and has a right check digit.  Usual layouts
+    come first, then the whole run, then shorter runs of groups of three digits
+    or more: shorter groups are rather dates, security codes or counts.
+    """
+    sizes = F.transform(F.split(found, "[ -]"), lambda g: F.length(g))
+    edges = F.aggregate(sizes, F.array(F.lit(0)), lambda e, n: F.concat(e, F.array(F.element_at(e, -1) + n)))
+    run = F.struct(F.regexp_replace(found, "[ -]", "").alias("digits"), sizes.alias("sizes"), edges.alias("edges"))
+
+    def window(r: Column, first: Column, end: Column) -> Column:
+        groups = F.slice(r["sizes"], first + 1, end - first)
+        rank = (F.when(F.array_join(groups.cast("array<string>"), ",").rlike(CARD_LAYOUT), 0)
+                .when((first == 0) & (end == F.size(r["sizes"])), 1)
+                .when(F.forall(groups, lambda n: n >= 3), 2))
+        length = F.get(r["edges"], end) - F.get(r["edges"], first)
+        return F.struct(rank.alias("rank"), (-length).alias("order"),
+                        (F.get(r["edges"], first) + 1).alias("at"), length.alias("length"))
+
+    def windows(r: Column) -> Column:
+        count = F.size(r["sizes"])
+        every = F.flatten(F.transform(F.sequence(F.lit(0), count - 1), lambda first: F.transform(
+            F.sequence(first + 1, F.least(first + 19, count)), lambda end: window(r, first, end))))
+        return F.sort_array(F.filter(every, lambda w: w["rank"].isNotNull() & w["length"].between(13, 19) & (
+            F.pmod(_luhn_sum(r["digits"].substr(w["at"], w["length"])), F.lit(10)) == 0)))
+
+    def replaced(s: Column, w: Column) -> Column:
+        part = lambda text: text.substr(w["at"], w["length"])
+        free = ~part(s["taken"]).contains("1")
+        return F.struct(
+            F.when(free, F.overlay(s["digits"], _card(part(s["digits"]), key), w["at"])).otherwise(s["digits"])
+            .alias("digits"),
+            F.when(free, F.overlay(s["taken"], F.repeat(F.lit("1"), w["length"]), w["at"])).otherwise(s["taken"])
+            .alias("taken"))
+
+    def digits(r: Column) -> Column:
+        start = F.struct(r["digits"].alias("digits"), F.repeat(F.lit("0"), F.length(r["digits"])).alias("taken"))
+        return _let(windows(r), lambda w: F.when(F.size(w) > 0, F.aggregate(w, start, replaced, lambda s: s["digits"])))
+
+    return _let(_let(run, digits), lambda d: F.when(d.isNotNull(), _refill(found, d)))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -162,14 +213,16 @@ def pseudonym(found: Column, key: str, assigned: Column) -> Column:
     Where ``assigned`` holds, the candidate is a secret whatever it looks like.
     """
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
-    date, address, card = r"\d{4}-\d{2}-\d{2}", r"\d{1,3}(?:\.\d{1,3}){3}", r"\d(?:[ -]?\d){12,18}"
+    date, address, numbers = r"\d{4}-\d{2}-\d{2}", r"\d{1,3}(?:\.\d{1,3}){3}", r"\d++(?:[ -]\d++)*+"
+    # These are made of digits too, but have no check digit.
+    other = whole("|".join([SOCIAL, PHONE, LONG_HEX]))
     valid = (F.when(whole(r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), _email(found, key))
              .when(whole(date), _date(found, key))
              .when(whole(address), _address(found, key))
-             .when(whole(card), _card(found, key))
+             .when(whole(numbers) & ~other, _cards(found, key))
              .when(found.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_text(
                  found.substr(F.lit(5), F.length(found)), key, "access"))))
-    secret = assigned | ~whole(f"{date}|{address}|{card}")
+    secret = assigned | other | ~whole(f"{date}|{address}|{numbers}")
     return F.coalesce(valid, F.when(secret, permute_text(found, key, "text")), found)
 
 
