@@ -247,9 +247,11 @@ class QualityModel:
     of their ids, train the model; all of them set the ranges.  Short texts
     vary more, so each doubling of length, up to 4 kB, has a range of its own;
     where fewer than ``least_trusted`` trusted documents are of that length, the
-    range of the whole language counts.  A language without a range keeps its
-    documents.  Empty and null texts are rejected.  Rows with one doc_id, or
-    with none, are judged together.
+    range of the whole language counts.  A language with fewer trusted documents
+    than that is judged by those of all languages, of the same length if there
+    are enough.  Only with fewer in all languages together is there no range, and
+    every text is kept.  Empty and null texts are rejected.  Rows with one
+    doc_id, or with none, are judged together.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, tail: float = TAIL,
@@ -267,6 +269,8 @@ class QualityModel:
                             .select("lang", self._length().alias("length"), "perplexity"))
         self.by_length = _ranges(known, ["lang", "length"], tail, least_trusted, "near")
         self.by_language = _ranges(known, ["lang"], tail, least_trusted, "wide")
+        self.of_length = _ranges(known, ["length"], tail, least_trusted, "any")
+        self.of_all = _ranges(known, [], tail, least_trusted, "all")
 
     @staticmethod
     def _length() -> Column:
@@ -276,12 +280,14 @@ class QualityModel:
     def judgements(self) -> DataFrame:
         """``doc_id``, ``lang``, ``n_bytes``, ``perplexity``, ``lowest``, ``highest``
         and ``keep`` of each document."""
-        allowed, perplexity = F.coalesce("near", "wide"), F.col("perplexity")
+        allowed, perplexity = F.coalesce("near", "wide", "any", "all"), F.col("perplexity")
         keep = perplexity.isNotNull() & F.coalesce(perplexity.between(allowed[0], allowed[1]), F.lit(True))
         return (self.scored
                 .join(self.by_length, F.col("lang").eqNullSafe(F.col("near_lang"))
                       & (self._length() == F.col("near_length")), "left")
                 .join(self.by_language, F.col("lang").eqNullSafe(F.col("wide_lang")), "left")
+                .join(F.broadcast(self.of_length), self._length() == F.col("any_length"), "left")
+                .join(F.broadcast(self.of_all), F.lit(True), "left")
                 .select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), "lang", "n_bytes", "perplexity",
                         allowed[0].alias("lowest"), allowed[1].alias("highest"), keep.alias("keep")))
 
