@@ -34,7 +34,7 @@ RECORDS_PER_FILE = 4096
 LINE, RECORD_END = b"\r\n", b"\r\n\r\n"
 PAGE_URN = "urn:page:"
 
-PARSED = ("page_id long, record_type string, refers_to long, payload_digest string, "
+PARSED = ("record_id string, page_id long, record_type string, refers_to long, payload_digest string, "
           "segment int, total_length long, block binary")
 
 
@@ -53,16 +53,24 @@ def http_message(payload: bytes, with_body: bool) -> bytes:
                      *(b"%x\r\n%b\r\n" % (len(c), c) for c in chunks), b"0", RECORD_END])
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None):
-    """The WARC records of one page, each without the line breaks that end it."""
+def record_urn(page_id: int, copy: int) -> str:
+    """The id of a page's record; further rows with one page_id have a ``copy`` above 0."""
+    return f"<{PAGE_URN}{page_id}-{copy}>" if copy else f"<{PAGE_URN}{page_id}>"
+
+
+def page_records(urn: str, url: str | None, payload: bytes, refers_to: str | None):
+    """The WARC records of one page, each without the line breaks that end it.
+
+    ``urn`` is the id of the page's record, ``refers_to`` that of the record
+    that stores its content.
+    """
     block = http_message(payload, refers_to is None)
-    digest, urn = payload_digest(payload), f"<{PAGE_URN}{page_id}>"
-    own = [f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response"]
+    own = [f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", "Content-Type: application/http; msgtype=response"]
     if url is not None:
         own.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if refers_to is not None:
         own += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                f"WARC-Refers-To: <{PAGE_URN}{refers_to}>"]
+                f"WARC-Refers-To: {refers_to}"]
     parts = [block[at:at + SEGMENT_BYTES] for at in range(0, len(block), SEGMENT_BYTES)]
     for k, part in enumerate(parts, 1):
         kind = "continuation" if k > 1 else "response" if refers_to is None else "revisit"
@@ -76,26 +84,53 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
         yield "\r\n".join(lines).encode() + RECORD_END + part
 
 
+def number_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``copy``: 0 for one row of each page_id, another number for each further row."""
+    repeated = materialize(rows.groupBy("page_id").count().where("count > 1")
+                           .select(F.col("page_id").alias("repeated")))
+    same = F.col("page_id").eqNullSafe(F.col("repeated"))
+    # Only repeated rows are written, so that their numbers stay the same at each reading.
+    again = materialize(rows.join(repeated, same, "left_semi")
+                        .withColumn("number", F.monotonically_increasing_id() + 1))
+    firsts = again.groupBy(F.col("page_id").alias("repeated")).agg(F.min("number").alias("first"))
+    copies = again.join(firsts, same).withColumn(
+        "copy", F.when(F.col("number") == F.col("first"), 0).otherwise(F.col("number")))
+    return (rows.join(repeated, same, "left_anti").withColumn("copy", F.lit(0).cast("long"))
+            .unionByName(copies.select(*rows.columns, "copy")))
+
+
 def write_archives(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED_BYTES) -> None:
     """Write ``pages`` (page_id, url, html) to WARC files in the new folder ``path``.
 
     The payload is the html in UTF-8; null counts as empty.  Equal payloads of
-    at least ``least_shared`` bytes are stored once.
+    at least ``least_shared`` bytes are stored once; rows that repeat the
+    page_id that stores them are stored too.  Every row has a record of its own.
     """
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = number_copies(pages.select(
+        F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html")))
     digest = F.when(F.octet_length("html") >= least_shared, F.sha1(F.encode("html", "UTF-8")))
-    stored = materialize(rows.select("page_id", digest.alias("shared")).where("shared is not null")
-                         .groupBy("shared").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
-                         .where("n > 1").drop("n"))
+    last = F.max(F.struct("page_id", (-F.col("copy")).alias("copy")))
+    stored = materialize(rows.select("page_id", "copy", digest.alias("shared")).where("shared is not null")
+                         .groupBy("shared").agg(last.alias("last"), F.count("*").alias("n")).where("n > 1")
+                         .select("shared", F.col("last.page_id").alias("stored"),
+                                 (-F.col("last.copy")).alias("stored_copy")))
     refers_to = F.when(F.col("stored") != F.col("page_id"), F.col("stored"))
     linked = (rows.withColumn("shared", digest).join(stored, "shared", "left")
-              .select("page_id", "url", "html", refers_to.alias("refers_to")))
+              .select("page_id", "copy", "url", "html", refers_to.alias("refers_to"), "stored_copy"))
 
     def run(batches):
         for batch in batches:
-            for page_id, url, html, refers in zip(*(batch[c] for c in batch.columns)):
-                refers = None if pd.isna(refers) else int(refers)
-                yield pd.DataFrame({"record": list(page_records(page_id, url, html.encode(), refers))})
+            records, size = [], 0
+            for page_id, copy, url, html, refers, stored_copy in zip(*(batch[c] for c in batch.columns)):
+                page_id = None if pd.isna(page_id) else int(page_id)
+                refers = None if pd.isna(refers) else record_urn(int(refers), int(stored_copy))
+                for record in page_records(record_urn(page_id, copy), url, html.encode(), refers):
+                    records.append(record)
+                    size += len(record)
+                    if size > 1 << 23:
+                        yield pd.DataFrame({"record": records})
+                        records, size = [], 0
+            yield pd.DataFrame({"record": records})
 
     (linked.mapInPandas(run, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", RECORD_END.decode()).option("compression", "gzip")
@@ -139,8 +174,8 @@ def _page(urn: str | None) -> int | None:
 
 
 def _parsed_row(headers: dict, block: bytes) -> tuple:
-    return (_page(headers.get("warc-segment-origin-id") or headers["warc-record-id"]),
-            headers["warc-type"], _page(headers.get("warc-refers-to")),
+    record_id = headers.get("warc-segment-origin-id") or headers["warc-record-id"]
+    return (record_id, _page(record_id), headers["warc-type"], _page(headers.get("warc-refers-to")),
             headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
             int(headers.get("warc-segment-number", 0)),
             int(headers.get("warc-segment-total-length", 0)), block)
@@ -163,13 +198,13 @@ def read_archives(spark, path: str) -> DataFrame:
                     rows.append(_parsed_row(*record))
                     size += len(record[1])
                     if size > 1 << 23:
-                        yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                        yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
                         rows, size = [], 0
-                yield pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     records = materialize(spark.read.format("binaryFile").load(path).select("content")
                           .mapInPandas(parse, PARSED))
-    segments = (records.where("segment > 0").groupBy("page_id").agg(
+    segments = (records.where("segment > 0").groupBy("record_id", "page_id").agg(
         F.max(F.when(F.col("segment") == 1, F.col("record_type"))).alias("record_type"),
         F.max("refers_to").alias("refers_to"), F.max("payload_digest").alias("payload_digest"),
         F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"),
@@ -197,7 +232,7 @@ def read_archives(spark, path: str) -> DataFrame:
             out = batch[["page_id", "record_type", "refers_to", "payload_digest"]].copy()
             out[["payload", "payload_bytes", "intact"]] = pd.DataFrame(
                 rows, columns=["payload", "payload_bytes", "intact"], index=out.index)
-            yield out.astype({"refers_to": "Int64", "payload_bytes": "Int64"})
+            yield out.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
     return whole.union(joined).mapInPandas(
         decode, "page_id long, record_type string, refers_to long, payload_digest string, "

@@ -23,6 +23,18 @@ def test_archives_round_trip(spark, monkeypatch):
     assert {k: r.refers_to for k, r in rows.items() if r.record_type == "revisit"} == {1: 2, 4: 5}
 
 
+def test_repeated_rows_keep_records_of_their_own(spark):
+    long, other = "x" * 300_000, "y" * 300_000
+    html = [(1, long), (2, long), (2, long), (2, other), (3, "short"), (3, "short"), (None, other), (None, long)]
+    pages = spark.createDataFrame([(k, "http://h/", h) for k, h in html], "page_id long, url string, html string")
+    rows = warc.archived_pages(pages).collect()
+    assert all(r.intact for r in rows)
+    found = Counter((r.page_id, r.payload_digest, r.payload_bytes) for r in rows)
+    assert found == Counter((k, warc.payload_digest(h.encode()), len(h)) for k, h in html)
+    assert all(warc.payload_digest(r.payload) == r.payload_digest for r in rows if r.record_type == "response")
+    assert Counter(r.refers_to for r in rows if r.page_id == 1) == {2: 1}
+
+
 def test_chunks_with_extensions():
     assert warc.join_chunks(b"4;name=x\r\nab\r\n\r\n1\r\nc\r\n0\r\n\r\n") == b"ab\r\nc"
 
