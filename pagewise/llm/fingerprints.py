@@ -141,7 +141,8 @@ def _linked(nodes: list[int], sets: list[np.ndarray], similarity: float) -> list
     return links
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
+                    prints: DataFrame | None = None) -> DataFrame:
     """``doc_id`` and ``class_id``, the smallest doc_id that links lead to.
 
     Two texts are linked if they share a band of their fingerprints and the
@@ -149,7 +150,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     texts are collapsed first, so a band holds different texts only; a search
     from link to link then avoids comparing all pairs of a large group.  A band
     that very many texts share is cut into blocks, and every two blocks meet in
-    a task of their own.  Null and empty texts form one class.
+    a task of their own.  Bands shared by the same texts are searched once.
+    Null and empty texts form one class.  ``prints`` (doc_id, fingerprint), if
+    given, are the fingerprints of ``docs``, which are then not computed anew.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     digests = materialize(texts.select("doc_id", F.md5("text").alias("digest")))
@@ -159,22 +162,32 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         hasher = Hasher()
         for batch in batches:
             yield pd.DataFrame({
-                "node": batch["node"], "fingerprint": [hasher.fingerprint(t).tobytes() for t in batch["text"]],
+                "node": batch["node"],
                 "shingles": [np.unique(hasher.shingles(t)).astype("<u4").tobytes() for t in batch["text"]]})
 
-    firsts = materialize(
-        texts.join(nodes.select("node"), F.col("doc_id") == F.col("node")).dropDuplicates(["node"])
-        .select("node", "text").mapInPandas(hashed, "node long, fingerprint binary, shingles binary"))
-    width = HASHES // BANDS * 4
-    bands = materialize(firsts.select("node", F.posexplode(F.array(
-        *[F.xxhash64(F.substring("fingerprint", k * width + 1, width)) for k in range(BANDS)]
-    )).alias("band", "part")))
-    shared = materialize(bands.groupBy("band", "part").count().where("count > 1").select(
-        "band", "part", F.ceil(F.col("count") / TEXTS_PER_BLOCK).alias("blocks")))
+    if prints is None:
+        prints = add_fingerprints(texts, {"text": "fingerprint"})
+    first = F.col("doc_id") == F.col("node")
+    width = HASHES // BANDS * 8
+    # Cut into bands before the join, which then moves hashes only.
+    bands = materialize(prints.select("doc_id", F.array(
+        *[F.xxhash64(F.substring("fingerprint", k * width + 1, width)) for k in range(BANDS)]).alias("parts"))
+        .join(nodes.select("node"), first).dropDuplicates(["node"])
+        .select("node", F.posexplode("parts").alias("band", "part")))
+    members = [F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("mixed"),
+               F.bit_xor(F.xxhash64("node", F.lit(1))).alias("mixed_again")]
+    shared = materialize(
+        bands.groupBy("band", "part").agg(*members).where("count > 1")
+        .groupBy("count", "mixed", "mixed_again").agg(F.min(F.struct("band", "part")).alias("first"))
+        .select("first.band", "first.part", F.ceil(F.col("count") / TEXTS_PER_BLOCK).alias("blocks")))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    meeting = bands.join(shared, ["band", "part"]).select(
+    sharing = materialize(bands.join(shared, ["band", "part"]))
+    meeting = sharing.select(
         "node", "band", "part", own.alias("own"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    firsts = materialize(
+        texts.join(sharing.select("node").distinct(), first).dropDuplicates(["node"])
+        .select("node", "text").mapInPandas(hashed, "node long, shingles binary"))
     blocks = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
 
     def links(batch: pd.DataFrame) -> pd.DataFrame:
