@@ -10,6 +10,9 @@
 * ``neighbours``    exact top-k search by inner product
 * ``simhash``       near-duplicate groups by SimHash bit distance
 * ``chat``          conversations formatted as training text and read back
+* ``urls``          pages allowed or blocked by rules on host and path
+* ``repair``        conversations with faulty turns repaired at least cost
+* ``periodic``      words that repeat with a fixed period, found and cut
 
 Every operator takes and returns DataFrames; ``queries`` applies them to the
 tables of a folder.

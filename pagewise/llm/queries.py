@@ -11,12 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagewise.llm import mixing, neighbours, packing, pseudonyms, quality, shards, simhash, warc
+from pagewise.llm import mixing, neighbours, packing, pseudonyms, quality, shards, simhash, urls, warc
 from pagewise.session import materialize
 
 #: Replace this key to get pseudonyms that nobody else can link.
 PSEUDONYM_KEY = "pagewise"
 SHARD_COUNT = 40
+#: Host, beginning of the path, verdict.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 VECTOR_FACTOR, QUERY_STEP, TOP = 64, 20, 20
 
 
@@ -79,3 +82,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicates(table(spark, folder, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host and path of each page, the rule that decides on it and its verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
