@@ -9,7 +9,9 @@ equal hashes, so which copy is drawn never changes the result.
 The classifier is Spark ML's multilayer perceptron on the nine line
 features (hidden layers of 64 and 32 units).  Training runs in passes, each
 continuing from the previous weights; the pass with the lowest validation
-log loss is the model that gets saved.
+log loss is the model that gets saved.  Training rows whose label is probably
+wrong are left out, as the network would learn them by heart; validation rows
+all stay.
 """
 
 from __future__ import annotations
@@ -23,13 +25,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagewise.operators import suspects as su
 from pagewise.schemas import MODEL_FEATURES, REQUIRED_FEATURE_COLUMNS
+from pagewise.session import materialize
 from pagewise.sources.tables import check_feature_columns
 
 SEED = 42
 VALIDATION_FRACTION = 0.15
 EPOCHS = 30
-ITERATIONS_PER_PASS = 1
+ITERATIONS_PER_PASS = 3
 HIDDEN_LAYERS = (64, 32)
 HASH_BUCKET_BITS = 16
 EPS = 1e-15
@@ -109,7 +113,7 @@ def shuffled(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 def _assembled(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(c).cast("double").alias(c) for c in MODEL_FEATURES],
-                       F.col("label").cast("double").alias("label"))
+                       F.col("label").cast("double").alias("label"), "split")
 
 
 def _estimator(seed: int, max_iter: int, weights=None) -> Pipeline:
@@ -142,15 +146,13 @@ def log_loss(scored: DataFrame, group_cols=()) -> DataFrame:
                                            F.avg(hit).alias("accuracy"))
 
 
-def _evaluate(model: PipelineModel, rows: DataFrame) -> tuple[float, float]:
-    r = log_loss(heading_probability(model, rows)).collect()
-    if not r or r[0]["logloss"] is None:
+def _evaluate(model: PipelineModel, rows: DataFrame) -> dict[str, tuple[float, float]]:
+    """Log loss and accuracy of each split."""
+    found = {r["split"]: (r["logloss"], r["accuracy"])
+             for r in log_loss(heading_probability(model, rows), ["split"]).collect()}
+    if found.get("validation", (None,))[0] is None:
         raise ValueError("there are no rows to evaluate the model on")
-    return float(r[0]["logloss"]), float(r[0]["accuracy"])
-
-
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    return found
 
 
 def model_weights(model: PipelineModel):
@@ -162,30 +164,33 @@ def train_heading_model(split_rows: DataFrame, epochs: int = EPOCHS,
                         initial: PipelineModel | None = None,
                         model_path: str | None = None,
                         loss_to_beat: float | None = None) -> tuple[PipelineModel, list[dict]]:
-    """Fit in ``epochs`` passes on 'train' rows, keep the pass with the lowest
+    """Fit in ``epochs`` passes on the trusted 'train' rows, keep the pass with the lowest
     validation log loss (ties: earliest).  It is saved to ``model_path`` unless
     its loss fails to beat ``loss_to_beat``, that of the model saved there.
 
     Returns the chosen model and one record per pass with the train and
     validation log loss and validation accuracy.
     """
-    train = _assembled(split_rows.where(F.col("split") == "train")).persist()
-    valid = _assembled(split_rows.where(F.col("split") == "validation")).persist()
+    in_training = F.col("split") == "train"
+    trusted = (su.cross_fitted_probability(split_rows.where(in_training), seed)
+               .where(~su.is_suspect()).select(*split_rows.columns))
+    rows = materialize(_assembled(trusted.union(split_rows.where(~in_training))))
+    # Few rows are learnt faster in few tasks.
+    rows = rows.coalesce(1 + split_rows.count() // su.ROWS_PER_TASK).persist()
     weights = model_weights(initial) if initial is not None else None
     curve, best, best_loss = [], None, None
     try:
         for epoch in range(1, epochs + 1):
-            model = _estimator(seed, iterations_per_pass, weights).fit(train)
+            model = _estimator(seed, iterations_per_pass, weights).fit(rows.where(in_training))
             weights = model_weights(model)
-            train_loss, _ = _evaluate(model, train)
-            val_loss, val_acc = _evaluate(model, valid)
-            curve.append({"epoch": epoch, "train_logloss": train_loss,
+            losses = _evaluate(model, rows)
+            val_loss, val_acc = losses["validation"]
+            curve.append({"epoch": epoch, "train_logloss": losses["train"][0],
                           "validation_logloss": val_loss, "validation_accuracy": val_acc})
             if best_loss is None or val_loss < best_loss:
                 best, best_loss = model, val_loss
     finally:
-        train.unpersist()
-        valid.unpersist()
+        rows.unpersist()
     best_epoch = min(curve, key=lambda r: (r["validation_logloss"], r["epoch"]))["epoch"]
     for r in curve:
         r["chosen"] = r["epoch"] == best_epoch
@@ -196,7 +201,7 @@ def train_heading_model(split_rows: DataFrame, epochs: int = EPOCHS,
 
 def evaluate_model(model: PipelineModel, split_rows: DataFrame) -> tuple[float, float]:
     """Validation log loss and accuracy of a model on the 'validation' rows."""
-    return _evaluate(model, _assembled(split_rows.where(F.col("split") == "validation")))
+    return _evaluate(model, _assembled(split_rows.where(F.col("split") == "validation")))["validation"]
 
 
 def score_lines(model: PipelineModel, features: DataFrame, threshold: float = 0.5) -> DataFrame:

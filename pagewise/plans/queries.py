@@ -21,10 +21,11 @@ from pagewise.operators import pages as pg
 from pagewise.operators import paragraphs as pa
 from pagewise.operators import relevance as rv
 from pagewise.operators import stats as st
+from pagewise.operators import suspects as su
 from pagewise.operators import training as tr
 from pagewise.plans import jobs
 from pagewise.plans.corpus import Corpus
-from pagewise.session import model_dir, path_exists, run_dir
+from pagewise.session import materialize, model_dir, run_dir
 from pagewise.sources import tables as tb
 
 
@@ -123,6 +124,16 @@ def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).labelled.select(*ft.FEATURE_COLUMNS)
 
 
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the labels that are probably wrong, and the labelled features without their lines."""
+    labelled = materialize(_c(spark, tables_dir).labelled)
+    suspects = (su.cross_fitted_probability(labelled).where(su.is_suspect())
+                .select(*lb.LINE_KEY, "text", F.col("label").alias("is_heading"), "probability"))
+    found = _written(spark, "suspect_labels", suspects=suspects)
+    _written(spark, "suspect_labels", trusted_features=labelled.join(found, lb.LINE_KEY, "left_anti"))
+    return found
+
+
 def feature_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per-document feature CSV and read it back with its schema."""
     out = run_dir(spark, "feature_csv")
@@ -434,7 +445,3 @@ def annotation_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                            T.StructField("validation_accuracy", T.DoubleType())])
     return spark.createDataFrame([(run["positives"], run["negatives"], run["best_epoch"],
                                    run["validation_logloss"], run["validation_accuracy"])], schema)
-
-
-def model_exists(spark: SparkSession, tables_dir: str) -> bool:
-    return path_exists(spark, model_dir(spark, tables_dir))
