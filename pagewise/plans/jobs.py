@@ -19,7 +19,8 @@ from pagewise.operators import relevance as rv
 from pagewise.operators import stats as st
 from pagewise.operators import training as tr
 from pagewise.plans.corpus import Corpus
-from pagewise.session import path_exists
+from pagewise.session import materialize, path_exists
+from pagewise.sources import json_files as jf
 from pagewise.sources import tables as tb
 
 
@@ -168,6 +169,24 @@ def persona_analysis_job(spark: SparkSession, tables_dir: str, model_path: str,
     return write_answers(corpus.analysis_output(spark.read.parquet(f"{out_dir}/headings")), out_dir)
 
 
+def request_files_job(spark: SparkSession, tables_dir: str, files: str, out_dir: str) -> DataFrame:
+    """Answer the valid requests among the JSON files under ``files``, one answer
+    file each; broken and incomplete files are reported by name."""
+    found = materialize(jf.read_request_files(spark, files))
+    corpus = Corpus(spark, tables_dir)
+    corpus.__dict__["analysis_requests"] = found.where("readable").drop("file", "readable")
+    answers = write_answers(corpus.analysis_output(), out_dir)
+    status = (F.when(~F.col("readable"), "unreadable").when(F.col("valid"), "answered").otherwise("rejected"))
+    (found.select("request_id", "file", "readable")
+     .join(corpus.validation.select("request_id", "valid", "reason"), "request_id", "left")
+     .join(answers, "request_id", "left").withColumn("status", status)
+     .select("request_id", "file", "status", "reason", "n_sections", "json")
+     .write.parquet(f"{out_dir}/requests"))
+    requests = spark.read.parquet(f"{out_dir}/requests")
+    requests.where("status <> 'answered'").select("file", "status", "reason").write.json(f"{out_dir}/problems")
+    return requests
+
+
 def answer_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Find requests whose ranking has changed since their submission, because pages
     were extracted later, and answer those again."""

@@ -26,6 +26,7 @@ from pagewise.operators import training as tr
 from pagewise.plans import jobs
 from pagewise.plans.corpus import Corpus
 from pagewise.session import materialize, model_dir, run_dir
+from pagewise.sources import json_files as jf
 from pagewise.sources import tables as tb
 
 
@@ -49,6 +50,12 @@ def page_layout_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                     quarantine=quarantined_pages(spark, tables_dir))
 
 
+def load_page_files(spark: SparkSession, files: str) -> DataFrame:
+    """Write the pages of all JSON files under ``files``, and the files set aside with the reason."""
+    pages, set_aside = jf.read_page_files(spark, files)
+    return _written(spark, "page_files", pages=pages, set_aside=set_aside)
+
+
 def quarantined_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page extractions kept out of the current pages (uncatalogued document or
     parse error), one row per extraction, with the reason."""
@@ -429,6 +436,12 @@ def persona_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.persona_analysis_job(spark, tables_dir, model_dir(spark, tables_dir), out)
 
 
+def answer_request_files(spark: SparkSession, tables_dir: str, files: str) -> DataFrame:
+    """Status and answer of each request file under ``files``."""
+    return (jobs.request_files_job(spark, tables_dir, files, run_dir(spark, "request_files_job"))
+            .select("request_id", "status", "reason", "n_sections", "json"))
+
+
 def answer_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer requests again whose ranked sections changed after their submission."""
     return jobs.answer_refresh_job(spark, tables_dir, run_dir(spark, "answer_refresh_job"))
