@@ -17,6 +17,7 @@ from pagewise.functions import text as tx
 from pagewise.operators import ordered
 
 PAGE_KEY = ["doc_id", "page_number"]
+CURRENT_COLUMNS = ["doc_id", "page_number", "page_id", "width", "height", "extracted_at", "blocks", "versions"]
 
 
 # ---------------------------------------------------------------------------
@@ -58,8 +59,7 @@ def current_pages(page_layouts: DataFrame, pdf_files: DataFrame | None = None) -
             .withColumn("versions", F.size(F.collect_set("page_id").over(part)).cast("int"))
             .withColumn("__rn", F.row_number().over(latest))
             .where(F.col("__rn") == 1)
-            .select("doc_id", "page_number", "page_id", "width", "height",
-                    "extracted_at", "blocks", "versions"))
+            .select(*CURRENT_COLUMNS))
 
 
 def extraction_history(page_layouts: DataFrame) -> DataFrame:

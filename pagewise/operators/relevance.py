@@ -33,6 +33,7 @@ MAX_FEATURES = 10000
 VOCABULARY_PARTS = 32
 TOP_K = 15
 SUGGESTIONS = 10
+SCORE_DIGITS = 12
 PARA_KEY = ["doc_id", "page_number", "paragraph_id"]
 
 
@@ -43,21 +44,28 @@ def paragraph_terms(paragraphs: DataFrame) -> DataFrame:
             .groupBy(*PARA_KEY, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def set_paragraphs(sets: DataFrame, paragraphs: DataFrame) -> DataFrame:
-    """(doc_set_id, paragraph key) for the paragraphs of each document set."""
-    return sets.join(paragraphs.select(*PARA_KEY), "doc_id", "inner")
+def document_terms(pterms: DataFrame) -> DataFrame:
+    """(doc_id, term, df, total_tf): paragraphs of the document with the term, and its occurrences."""
+    return pterms.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_tf"))
 
 
-def fit_vocabulary(sets: DataFrame, paragraphs: DataFrame, pterms: DataFrame,
+def document_sizes(paragraphs: DataFrame) -> DataFrame:
+    """(doc_id, n_paragraphs)."""
+    return paragraphs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_paragraphs"))
+
+
+def fit_vocabulary(sets: DataFrame, sizes: DataFrame, terms: DataFrame,
                    max_df: float = MAX_DF, max_features: int = MAX_FEATURES,
                    prune: bool = True) -> DataFrame:
-    """(doc_set_id, term, df, total_tf, idf, n_paragraphs) per kept term."""
-    n = (set_paragraphs(sets, paragraphs).groupBy("doc_set_id")
-         .agg(F.count(F.lit(1)).alias("n_paragraphs")))
-    stats = (pterms.join(sets, "doc_id", "inner")
-             .groupBy("doc_set_id", "term")
-             .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total_tf"))
-             .join(n, "doc_set_id", "inner"))
+    """(doc_set_id, term, df, total_tf, idf, n_paragraphs) per kept term.
+
+    ``sizes`` and ``terms`` are the statistics of each document, so a document in
+    many sets is counted once.
+    """
+    n = sets.join(sizes, "doc_id").groupBy("doc_set_id").agg(F.sum("n_paragraphs").alias("n_paragraphs"))
+    stats = (terms.join(sets, "doc_id").groupBy("doc_set_id", "term")
+             .agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
+             .join(n, "doc_set_id"))
     if prune:
         stats = stats.where(F.col("df") <= F.lit(max_df) * F.col("n_paragraphs"))
         # The first terms of a set are among the first of each part of it, so
@@ -151,6 +159,8 @@ def fused_scores(filtered: DataFrame, sets: DataFrame, pterms: DataFrame, vocab:
 def top_k(scores: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k best paragraphs per request, zero scores allowed; ties by
     (document, page_number, paragraph_id) descending."""
+    # Sums differ beyond these digits from run to run; equal paragraphs must tie.
+    scores = scores.withColumn("score", F.round("score", SCORE_DIGITS))
     w = Window.partitionBy("request_id").orderBy(
         F.col("score").desc(), F.col("document").desc(), F.col("page_number").desc(),
         F.col("paragraph_id").desc())
@@ -192,10 +202,17 @@ class Ranking:
     def pterms(self) -> DataFrame:
         return materialize(paragraph_terms(self.paragraphs))
 
+    @cached_property
+    def doc_terms(self) -> DataFrame:
+        return document_terms(self.pterms)
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        return document_sizes(self.paragraphs)
+
     @cached_property
     def vocab(self) -> DataFrame:
-        return materialize(fit_vocabulary(self.sets, self.paragraphs, self.pterms,
-                                          self.max_df, self.max_features))
+        return materialize(fit_vocabulary(self.sets, self.sizes, self.doc_terms, self.max_df, self.max_features))
 
     @cached_property
     def qweights(self) -> DataFrame:
@@ -221,7 +238,7 @@ class Ranking:
     def document_frequencies(self, min_share: float = 0.01) -> DataFrame:
         """Document frequency of every term with df >= min_share * N, per request
         (no max_df or count pruning)."""
-        stats = fit_vocabulary(self.sets, self.paragraphs, self.pterms, prune=False)
+        stats = fit_vocabulary(self.sets, self.sizes, self.doc_terms, prune=False)
         return (stats.where(F.col("df") >= F.lit(min_share) * F.col("n_paragraphs"))
                 .join(self.req_sets.select("request_id", "doc_set_id"), "doc_set_id")
                 .select("request_id", "term", F.col("df").alias("approx_df")))
@@ -231,8 +248,8 @@ class Ranking:
         reqs = self.req_sets.groupBy("doc_set_id", "doc_set").agg(
             F.count(F.lit(1)).alias("requests"))
         docs = self.sets.groupBy("doc_set_id").agg(F.count(F.lit(1)).alias("documents"))
-        n = (set_paragraphs(self.sets, self.paragraphs).groupBy("doc_set_id")
-             .agg(F.count(F.lit(1)).alias("paragraphs")))
+        n = (self.sets.join(self.sizes, "doc_id").groupBy("doc_set_id")
+             .agg(F.sum("n_paragraphs").alias("paragraphs")))
         v = self.vocab.groupBy("doc_set_id").agg(F.count(F.lit(1)).alias("vocabulary"))
         return (reqs.join(docs, "doc_set_id", "left").join(n, "doc_set_id", "left")
                 .join(v, "doc_set_id", "left")
@@ -253,11 +270,11 @@ def suggested_documents(valid: DataFrame, paragraphs: DataFrame, k: int = SUGGES
     everything = F.lit(0).cast("long").alias("doc_set_id")
     sets = paragraphs.select("doc_id").distinct().select(everything, "doc_id")
     pterms = materialize(paragraph_terms(paragraphs))
-    vocab = materialize(fit_vocabulary(sets, paragraphs, pterms))
+    vocab = materialize(fit_vocabulary(sets, document_sizes(paragraphs), document_terms(pterms)))
     queries = materialize(query_weights(valid, valid.select("request_id", everything), vocab))
     best = (shared_term_scores(sets, pterms, vocab, queries)
             .groupBy("request_id", "doc_id")
-            .agg(F.max(F.struct(F.round("score", 12).alias("score"),
+            .agg(F.max(F.struct(F.round("score", SCORE_DIGITS).alias("score"),
                                 (-F.col("page_number")).alias("before"))).alias("best"))
             .select("request_id", "doc_id", "best.score", (-F.col("best.before")).alias("page_number"))
             .where("score > 0"))

@@ -46,7 +46,7 @@ def test_page_stream_goes_on_after_a_batch_without_usable_pages(spark, tmp_path)
     assert spark.read.schema(schemas.PAGE_LAYOUTS).parquet(f"{out}/quarantine").count() == 1
 
 
-def test_small_batch_leaves_other_documents_pages_in_place(spark, tmp_path):
+def test_small_batch_writes_its_own_pages_only(spark, tmp_path):
     files = pdf_files_df(spark, [(k, f"{k}.pdf", "c", None) for k in range(20)])
     source, out = str(tmp_path / "in"), tmp_path / "out"
     text = [block(0, line(span("Some text", y0=100)))]
@@ -56,8 +56,10 @@ def test_small_batch_leaves_other_documents_pages_in_place(spark, tmp_path):
     for rows in (first, again):
         pages_df(spark, rows).coalesce(1).write.mode("append").parquet(source)
         current = up.stream_page_upsert(spark, source, files, str(out))
-        written.append({(f.parent.name, f.name) for f in out.glob("current/bucket=*/*.parquet")})
-    assert len({bucket for bucket, _ in written[0] - written[1]}) == 1 < len({b for b, _ in written[0]})
+        written.append({str(f): f.stat().st_mtime_ns for f in out.glob("log/**/*.parquet")})
+    assert written[0] and written[0].items() <= written[1].items()
+    # 60 pages are there; the second batch adds a file or more with its three.
+    assert spark.read.parquet(*(written[1].keys() - written[0].keys())).count() == 3
     assert {r.page_id for r in current.where("doc_id = 7").collect()} == {9001, 9002, 9003}
     assert current.count() == 60 and current.where("versions = 2").count() == 3
 

@@ -7,7 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from pagewise.operators import relevance as rv
 from pagewise.plans import queries as q
+from pagewise.plans.corpus import Corpus
+from pagewise.session import materialize
 from pagewise.streaming import upserts as up
 
 
@@ -34,23 +37,57 @@ def _split_into_files(spark, source, out, parts):
     return [os.path.join(out, f"part{i}") for i in range(parts)]
 
 
-def test_page_stream_equals_batch_and_survives_restart(spark, small_dir, tmp_path):
+def _arriving(spark, small_dir, tmp_path, table: str, parts: int = 4):
+    """A folder to stream from, and a function that lets further files arrive there."""
     src = str(tmp_path / "src")
     os.makedirs(src)
-    parts = _split_into_files(spark, os.path.join(small_dir, "page_layouts.parquet"),
-                              str(tmp_path / "parts"), 4)
-    files = q.Corpus(spark, small_dir).pdf_files if hasattr(q, "Corpus") else None
-    from pagewise.plans.corpus import Corpus
-    files = Corpus(spark, small_dir).pdf_files
-    out = str(tmp_path / "out")
+    waiting = _split_into_files(spark, os.path.join(small_dir, f"{table}.parquet"), str(tmp_path / "parts"), parts)
+
+    def arrive(count: int) -> None:
+        for part in waiting[:count]:
+            for name in os.listdir(part):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(part, name), os.path.join(src, f"{os.path.basename(part)}-{name}"))
+        del waiting[:count]
+
+    return src, arrive
+
+
+def _files(folder) -> dict[str, float]:
+    return {os.path.join(d, n): os.path.getmtime(os.path.join(d, n)) for d, _, names in os.walk(folder)
+            for n in names if n.endswith(".parquet")}
+
+
+def test_page_stream_equals_batch_and_survives_restart(spark, small_dir, tmp_path):
+    src, arrive = _arriving(spark, small_dir, tmp_path, "page_layouts")
+    files, out = Corpus(spark, small_dir).pdf_files, str(tmp_path / "out")
     # first half arrives, the job stops; the rest arrives and the job resumes
-    for i, p in enumerate(parts):
-        for name in os.listdir(p):
-            if name.endswith(".parquet"):
-                os.link(os.path.join(p, name), os.path.join(src, f"{i}-{name}"))
-        if i in (1, 3):
-            up.stream_page_upsert(spark, src, files, out, max_files_per_trigger=1)
-    got = spark.read.parquet(os.path.join(out, "current")).drop("bucket")
+    arrive(2)
+    up.stream_page_upsert(spark, src, files, out, max_files_per_trigger=1)
+    before = _files(out)
+    arrive(2)
+    got = up.stream_page_upsert(spark, src, files, out, max_files_per_trigger=1)
+    # Nothing written before is touched.
+    assert before and before.items() <= _files(out).items()
     want = q.page_layout_upsert(spark, small_dir)
-    key = ["doc_id", "page_number", "page_id", "versions"]
-    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+    assert got.count() == want.count() > 0
+    assert got.select(want.columns).exceptAll(want).isEmpty()
+
+
+def test_term_statistics_equal_a_fresh_count(spark, small_dir, tmp_path):
+    src, arrive = _arriving(spark, small_dir, tmp_path, "page_layouts")
+    corpus, out = Corpus(spark, small_dir), str(tmp_path / "out")
+    for _ in range(2):
+        arrive(2)
+        sizes, terms = up.stream_term_statistics(spark, src, corpus.pdf_files, out, max_files_per_trigger=1)
+    paragraphs = materialize(corpus.paragraphs)
+    for kept, fresh in ((sizes, rv.document_sizes(paragraphs)),
+                        (terms, rv.document_terms(rv.paragraph_terms(paragraphs)))):
+        assert kept.count() == fresh.count() > 0
+        assert kept.exceptAll(fresh.select(kept.columns)).isEmpty()
+    # Vocabularies come from the kept statistics without reading paragraphs.
+    fitted = (rv.fit_vocabulary(corpus.ranking.sets, sizes, terms)
+              .join(corpus.ranking.req_sets, "doc_set_id"))
+    want = corpus.ranking.vocabulary()
+    assert fitted.count() == want.count() > 0
+    assert fitted.select(want.columns).exceptAll(want).isEmpty()
