@@ -19,6 +19,7 @@ score, zeros included.
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -34,6 +35,9 @@ VOCABULARY_PARTS = 32
 TOP_K = 15
 SUGGESTIONS = 10
 SCORE_DIGITS = 12
+FREQUENT = 0.01
+#: The most items that Spark's frequent-items summary can track.
+MOST_TRACKED = 1_000_000
 PARA_KEY = ["doc_id", "page_number", "paragraph_id"]
 
 
@@ -55,8 +59,7 @@ def document_sizes(paragraphs: DataFrame) -> DataFrame:
 
 
 def fit_vocabulary(sets: DataFrame, sizes: DataFrame, terms: DataFrame,
-                   max_df: float = MAX_DF, max_features: int = MAX_FEATURES,
-                   prune: bool = True) -> DataFrame:
+                   max_df: float = MAX_DF, max_features: int = MAX_FEATURES) -> DataFrame:
     """(doc_set_id, term, df, total_tf, idf, n_paragraphs) per kept term.
 
     ``sizes`` and ``terms`` are the statistics of each document, so a document in
@@ -66,19 +69,41 @@ def fit_vocabulary(sets: DataFrame, sizes: DataFrame, terms: DataFrame,
     stats = (terms.join(sets, "doc_id").groupBy("doc_set_id", "term")
              .agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
              .join(n, "doc_set_id"))
-    if prune:
-        stats = stats.where(F.col("df") <= F.lit(max_df) * F.col("n_paragraphs"))
-        # The first terms of a set are among the first of each part of it, so
-        # one task only ever sorts a part, then the few that are left.
-        stats = stats.withColumn("__part", F.pmod(F.xxhash64("term"), F.lit(VOCABULARY_PARTS)))
-        for keys in (["doc_set_id", "__part"], ["doc_set_id"]):
-            w = Window.partitionBy(*keys).orderBy(F.col("total_tf").desc(), F.col("term"))
-            stats = stats.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_features)
-        stats = stats.drop("__r", "__part")
+    stats = stats.where(F.col("df") <= F.lit(max_df) * F.col("n_paragraphs"))
+    # The first terms of a set are among the first of each part of it, so
+    # one task only ever sorts a part, then the few that are left.
+    stats = stats.withColumn("__part", F.pmod(F.xxhash64("term"), F.lit(VOCABULARY_PARTS)))
+    for keys in (["doc_set_id", "__part"], ["doc_set_id"]):
+        w = Window.partitionBy(*keys).orderBy(F.col("total_tf").desc(), F.col("term"))
+        stats = stats.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_features)
+    stats = stats.drop("__r", "__part")
     idf = F.log((F.lit(1.0) + F.col("n_paragraphs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     return stats.withColumn("idf", idf)
 
 
+def frequent_terms(sets: DataFrame, paragraphs: DataFrame, share: float = FREQUENT) -> DataFrame:
+    """(doc_set_id, term, approx_df): terms in at least ``share`` of a set's paragraphs.
+
+    Terms are counted in a frequent-items summary for each set.  It tracks a fixed
+    number of terms and is off by less than 2.7 / that number of all counts.  The
+    number follows from the mean count of terms in a paragraph, so that counts are
+    off by less than half of ``share`` of the paragraphs.  Only summaries are
+    shuffled, not terms.
+    """
+    bags = materialize(tk.with_terms(paragraphs.select("doc_id", "text"), "text")
+                       .select("doc_id", F.array_distinct("terms").alias("terms")))
+    mean = (bags.select("doc_id", F.size("terms").alias("size")).join(sets, "doc_id")
+            .groupBy("doc_set_id").agg(F.avg("size").alias("size")).agg(F.max("size")).first()[0])
+    wanted = math.ceil((mean or 1) / share)
+    tracked = 6 * wanted
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"paragraphs have {mean:.0f} terms on average, too many for a share of {share}")
+    counted = F.expr(f"approx_top_k(term, {wanted}, {tracked})")
+    return (bags.join(sets, "doc_id").select("doc_set_id", F.explode("terms").alias("term"))
+            .groupBy("doc_set_id").agg(counted.alias("found"))
+            .select("doc_set_id", F.inline("found").alias("term", "approx_df")))
+
+
 def _normalise(raw: DataFrame, key: list[str]) -> DataFrame:
     norms = raw.groupBy(*key).agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("__norm"))
     return (raw.join(norms, key, "inner")
@@ -235,13 +260,11 @@ class Ranking:
     def top_k(self) -> DataFrame:
         return top_k(self.scores(), self.k)
 
-    def document_frequencies(self, min_share: float = 0.01) -> DataFrame:
-        """Document frequency of every term with df >= min_share * N, per request
-        (no max_df or count pruning)."""
-        stats = fit_vocabulary(self.sets, self.sizes, self.doc_terms, prune=False)
-        return (stats.where(F.col("df") >= F.lit(min_share) * F.col("n_paragraphs"))
+    def document_frequencies(self, share: float = FREQUENT) -> DataFrame:
+        """Approximate document frequency of every frequent term, per request."""
+        return (frequent_terms(self.sets, self.paragraphs, share)
                 .join(self.req_sets.select("request_id", "doc_set_id"), "doc_set_id")
-                .select("request_id", "term", F.col("df").alias("approx_df")))
+                .select("request_id", "term", "approx_df"))
 
     def set_fits(self) -> DataFrame:
         """Per distinct document set: requests, catalogued documents, N, vocabulary size."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagewise import schemas
+from pagewise.operators import central as ce
 from pagewise.operators import features as ft
 from pagewise.operators import headings as hd
 from pagewise.operators import labels as lb
@@ -23,6 +24,7 @@ from pagewise.operators import relevance as rv
 from pagewise.operators import stats as st
 from pagewise.operators import suspects as su
 from pagewise.operators import training as tr
+from pagewise.operators import trend as td
 from pagewise.plans import jobs
 from pagewise.plans.corpus import Corpus
 from pagewise.session import materialize, model_dir, run_dir
@@ -230,6 +232,12 @@ def line_gap_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.line_gap_quantiles(st.line_gaps(c.para_lines), c.pdf_files)
 
 
+def layout_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a summary of each day's lines; line sizes over four weeks, day by day, from those."""
+    c = _c(spark, tables_dir)
+    return td.trend(_written(spark, "layout_trend", summaries=td.daily_summaries(c.page_layouts, c.pdf_files)))
+
+
 # documents and statistics -----------------------------------------------------------
 
 def document_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,6 +300,7 @@ def tfidf_topk(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_vocab_df(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document frequencies to within 1 % of a request's paragraphs, from summaries of fixed size."""
     return _c(spark, tables_dir).ranking.document_frequencies()
 
 
@@ -309,6 +318,12 @@ def extractive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _c(spark, tables_dir).summaries
 
 
+def central_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sentence of each ranked paragraph that is most central to the whole answer."""
+    c = _c(spark, tables_dir)
+    return ce.central_summaries(c.top_k, c.ranking.paragraphs)
+
+
 def document_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten documents for each request that match it best among those it doesn't list."""
     c = _c(spark, tables_dir)
