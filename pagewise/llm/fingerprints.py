@@ -2,11 +2,14 @@
 
 A text is cut into shingles of five words.  Each of 128 universal hash
 functions gives the smallest value that any shingle has; the share of equal
-values in two fingerprints estimates the Jaccard similarity of the two
-shingle sets.  Words and shingles are hashed by numpy for a whole text at once.
-
-Near duplicates: fingerprints are cut into bands.  Texts that agree in a band
-are candidates and are verified by the Jaccard similarity of their shingles.
+values in two texts estimates the Jaccard similarity of the two shingle sets.  A
+fingerprint keeps the low byte of each value: 128 bytes, in which one value in
+256 is equal by chance.  Words and shingles are hashed by numpy for a whole text
+at once.
+
+Near duplicates: the full values are cut into bands.  Texts that agree in a band
+are candidates and are verified by the Jaccard similarity of their shingles.  Of
+two texts with a similarity of 0.8, one pair in 20,000 agrees in no band.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagewise.llm.components import smallest_reachable
@@ -23,10 +26,14 @@ from pagewise.session import materialize
 
 SHINGLE_WORDS = 5
 HASHES = 128
-BANDS = 32
+BANDS, BAND_VALUES = 25, 5
 SIMILARITY = 0.8
 BLOCK = 1 << 20
 EMPTY = 0xFFFFFFFF
+#: Chance that two different values agree in their low byte.
+BY_CHANCE = 1 / 256
+#: Size of the filter that keeps texts without a candidate from being moved.
+FILTER_BITS = 1 << 25
 #: Texts in a block of one band; a task compares those of two blocks.
 TEXTS_PER_BLOCK = 2048
 
@@ -90,35 +97,62 @@ class Hasher:
         return (least >> np.uint64(32)).astype(">u4")
 
 
-def add_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """``rows`` with a fingerprint (hexadecimal string) for each text column.
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """A number for each band of a text's least values."""
+    bands = values[:BANDS * BAND_VALUES].astype(np.uint64).reshape(BANDS, BAND_VALUES)
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for column in bands.T:
+        keys = (keys ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(31)
+    return keys.view(np.int64)
+
 
-    ``columns`` maps the name of a text column to that of its fingerprint,
-    which takes the text column's place.  A null text counts as empty; the
-    fingerprint of a text without words is all ``f``.
+def fingerprint_batches(batches, columns: dict[str, str], banded: str | None = None):
+    """Pandas batches with a fingerprint (bytes) in place of each text column.
+
+    ``columns`` maps the name of a text column to that of its fingerprint.  With
+    ``banded``, the name of one of the text columns, the batches also have its
+    ``bands``.  A null text counts as empty.
+    """
+    hasher = Hasher()
+    for batch in batches:
+        values = {c: [] for c in columns}
+        for texts in zip(*(batch[c] for c in columns)):
+            for c, text in zip(columns, texts):
+                values[c].append(hasher.fingerprint(text or ""))
+        out = batch.drop(columns=list(columns))
+        for c, name in columns.items():
+            out[name] = [v.astype(np.uint8).tobytes() for v in values[c]]
+        if banded:
+            out["bands"] = [band_keys(v) for v in values[banded]]
+        yield out
+
+
+def add_fingerprints(rows: DataFrame, columns: dict[str, str], banded: str | None = None) -> DataFrame:
+    """``rows`` with a fingerprint (bytes) for each text column, which it replaces.
+
+    ``columns`` and ``banded`` are those of ``fingerprint_batches``.  A null text
+    counts as empty; the fingerprint of a text without words is all ones.
     """
-    kept = [f for f in rows.schema.fields if f.name not in columns]
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
-                       + [f"`{c}` string" for c in columns.values()])
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name not in columns]
+    added = [f"`{c}` binary" for c in columns.values()] + ["bands array<long>"] * bool(banded)
+    return rows.mapInPandas(lambda batches: fingerprint_batches(batches, columns, banded), ", ".join(kept + added))
 
-    def run(batches):
-        hasher = Hasher()
-        for batch in batches:
-            prints = [[hasher.fingerprint(t or "").tobytes().hex() for t in texts]
-                      for texts in zip(*(batch[c] for c in columns))]
-            out = batch[[f.name for f in kept]].copy()
-            for name, values in zip(columns.values(), zip(*prints) if prints else [[]] * len(columns)):
-                out[name] = values
-            yield out
 
-    return rows.mapInPandas(run, schema)
+def likeness(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """Estimated similarity of texts by their fingerprints, from 0 to 1."""
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, HASHES) for x in (a, b))
+    return np.maximum(0, ((a == b).mean(axis=1) - BY_CHANCE) / (1 - BY_CHANCE))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of equal values in two fingerprints, from 0 to 1."""
-    values = F.sequence(F.lit(0), F.lit(HASHES - 1))
-    part = lambda text, i: text.substr(i * 8 + 1, F.lit(8))
-    return F.size(F.filter(values, lambda i: part(a, i) == part(b, i))) / F.lit(float(HASHES))
+def _filter_of(nodes: DataFrame) -> np.ndarray:
+    """A bit array of fixed size in which the ``bit`` of every row is set."""
+    parts = (nodes.groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    found = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for r in parts:
+        found[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return found.ravel()
 
 
 def _linked(nodes: list[int], sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -151,43 +185,44 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
     from link to link then avoids comparing all pairs of a large group.  A band
     that very many texts share is cut into blocks, and every two blocks meet in
     a task of their own.  Bands shared by the same texts are searched once.
-    Null and empty texts form one class.  ``prints`` (doc_id, fingerprint), if
-    given, are the fingerprints of ``docs``, which are then not computed anew.
+    Null and empty texts form one class.  ``prints`` (doc_id, bands), if given, are
+    the bands of ``docs``, which are then not computed anew.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     digests = materialize(texts.select("doc_id", F.md5("text").alias("digest")))
     nodes = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("node")))
 
+    if prints is None:
+        prints = add_fingerprints(texts, {"text": "fingerprint"}, "text")
+    bands = materialize(
+        prints.select("doc_id", "bands").join(nodes.select("node"), F.col("doc_id") == F.col("node"))
+        .dropDuplicates(["node"]).select("node", F.explode("bands").alias("band")))
+    # Most bands have one text only; no more than their counts is moved for them.
+    common = bands.groupBy("band").agg(F.count("*").alias("count")).where("count > 1")
+    sharing = materialize(bands.join(common, "band"))
+    members = [F.bit_xor(F.xxhash64("node")).alias("mixed"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("mixed_again")]
+    shared = materialize(
+        sharing.groupBy("band", "count").agg(*members)
+        .groupBy("count", "mixed", "mixed_again").agg(F.min("band").alias("band"))
+        .select("band", F.ceil(F.col("count") / TEXTS_PER_BLOCK).alias("blocks")))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    meeting = sharing.join(shared, "band").select(
+        "node", "band", own.alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    bit = lambda column: (F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1).alias("bit")
+    candidates = _filter_of(sharing.select(bit("node")))
+
     def hashed(batches):
         hasher = Hasher()
         for batch in batches:
+            at = batch["bit"].to_numpy() - 1
+            batch = batch[candidates[at >> 3] >> (at & 7) & 1 == 1]
             yield pd.DataFrame({
-                "node": batch["node"],
+                "node": batch["doc_id"],
                 "shingles": [np.unique(hasher.shingles(t)).astype("<u4").tobytes() for t in batch["text"]]})
 
-    if prints is None:
-        prints = add_fingerprints(texts, {"text": "fingerprint"})
-    first = F.col("doc_id") == F.col("node")
-    width = HASHES // BANDS * 8
-    # Cut into bands before the join, which then moves hashes only.
-    bands = materialize(prints.select("doc_id", F.array(
-        *[F.xxhash64(F.substring("fingerprint", k * width + 1, width)) for k in range(BANDS)]).alias("parts"))
-        .join(nodes.select("node"), first).dropDuplicates(["node"])
-        .select("node", F.posexplode("parts").alias("band", "part")))
-    members = [F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("mixed"),
-               F.bit_xor(F.xxhash64("node", F.lit(1))).alias("mixed_again")]
-    shared = materialize(
-        bands.groupBy("band", "part").agg(*members).where("count > 1")
-        .groupBy("count", "mixed", "mixed_again").agg(F.min(F.struct("band", "part")).alias("first"))
-        .select("first.band", "first.part", F.ceil(F.col("count") / TEXTS_PER_BLOCK).alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    sharing = materialize(bands.join(shared, ["band", "part"]))
-    meeting = sharing.select(
-        "node", "band", "part", own.alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    firsts = materialize(
-        texts.join(sharing.select("node").distinct(), first).dropDuplicates(["node"])
-        .select("node", "text").mapInPandas(hashed, "node long, shingles binary"))
+    # The filter lets a few others pass; the join with ``meeting`` is exact.
+    firsts = texts.select("doc_id", "text", bit("doc_id")).mapInPandas(hashed, "node long, shingles binary")
     blocks = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
 
     def links(batch: pd.DataFrame) -> pd.DataFrame:
@@ -195,8 +230,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY,
         return pd.DataFrame(_linked(batch["node"].tolist(), sets, similarity), columns=["a", "b"])
 
     classes = smallest_reachable(
-        meeting.select("node", "band", "part", *blocks).join(firsts.select("node", "shingles"), "node")
-        .groupBy("band", "part", "low", "high").applyInPandas(links, "a long, b long"))
+        meeting.select("node", "band", *blocks).join(firsts.dropDuplicates(["node"]), "node")
+        .groupBy("band", "low", "high").applyInPandas(links, "a long, b long"))
     named = materialize(nodes.join(classes, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("class_id")))
     return digests.join(named, "digest").select("doc_id", "class_id")
