@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document; equal texts share a shard."""
     docs = table(spark, folder, "documents")
-    rows = docs.select(F.col("doc_id").alias("id"), F.md5("text").alias("group"),
+    rows = docs.select(F.col("doc_id").alias("id"), F.md5(F.coalesce("text", F.lit(""))).alias("group"),
                        (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
                        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
     return shards.assign_shards(materialize(rows), SHARD_COUNT).select(

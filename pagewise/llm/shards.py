@@ -1,14 +1,13 @@
 """Spread groups of rows that must stay together over shards of equal size.
 
-Large groups are packed by best-fit-decreasing: sorted by size, each enters
-the open shard in which it leaves the least room, found in a balanced tree.
-The capacity is the smallest, by bisection, for which the wanted number of
-shards is enough.
-
-There can be any number of small groups, so these don't come one by one:
-groups of under a 500th of a shard are dealt into 100 lots for each shard
-by the hash of their key, and the lots are packed like large groups.  The
-packing thus handles at most some hundred items for each shard.
+Groups are packed by best-fit-decreasing: sorted by size, each enters the open
+shard in which it leaves the least room, found in a balanced tree.  The capacity
+is the smallest, by bisection, for which the wanted number of shards is enough.
+
+Groups of one size can stand for each other, so the packing needs no more than
+the number of groups of each size.  It says how many of them, counted from which
+place, go to which shard; every group then finds its shard by its place among the
+groups of its size.
 """
 
 from __future__ import annotations
@@ -17,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from pagewise.operators.training import seeded_rank
 from pagewise.session import materialize
 
-LOTS_PER_SHARD = 100
-SMALL_PART = 500
 ROWS_PER_RANGE = 20_000
 PRECISION = 10_000
 
@@ -72,22 +70,32 @@ class RoomTree:
         return least[0]
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
-    """The shard of each item; an item over the capacity gets a shard alone."""
-    open_shards, shards, count = RoomTree(), [0] * len(sizes), 0
-    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
-        room, shard = open_shards.take_tightest(sizes[i]) or (capacity, count)
-        count = max(count, shard + 1)
-        shards[i] = shard
-        if room > sizes[i]:
-            open_shards.add(room - sizes[i], shard)
-    return shards
+def best_fit_decreasing(sizes: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
+    """Rows of (size, first, count, shard) for ``sizes``, the number of items of each size.
 
-
-def even_shards(sizes: list[int], shard_count: int) -> list[int]:
-    """The shard of each item, for the least capacity that needs ``shard_count``."""
-    rest, shards_left, largest = sum(sizes), shard_count, 0
-    for largest in sorted(sizes, reverse=True):
+    They say that ``count`` items of that size, from place ``first`` on, are in the
+    shard.  An item over the capacity gets a shard alone.
+    """
+    open_shards, placed, shards = RoomTree(), [], 0
+    for size, items in sorted(sizes.items(), reverse=True):
+        first = 0
+        while first < items:
+            room, shard = open_shards.take_tightest(size) or (capacity, shards)
+            shards = max(shards, shard + 1)
+            # With less room than before, the shard stays the tightest for the next item.
+            count = min(items - first, max(1, room // size) if size else items)
+            placed.append((size, first, count, shard))
+            first += count
+            if room > count * size:
+                open_shards.add(room - count * size, shard)
+    return placed
+
+
+def even_shards(sizes: dict[int, int], shard_count: int) -> list[tuple[int, int, int, int]]:
+    """The packing for the least capacity that needs ``shard_count`` shards."""
+    rest, shards_left, largest = sum(s * n for s, n in sizes.items()), shard_count, 0
+    descending = (s for s, n in sorted(sizes.items(), reverse=True) for _ in range(min(n, shard_count)))
+    for largest in descending:
         if shards_left == 1 or largest * shards_left < rest:
             break
         rest, shards_left = rest - largest, shards_left - 1  # it fills a shard alone
@@ -97,7 +105,7 @@ def even_shards(sizes: list[int], shard_count: int) -> list[int]:
     while high - low > low // PRECISION:
         middle = (low + high) // 2
         tried = best_fit_decreasing(sizes, middle)
-        if max(tried, default=0) < shard_count:
+        if max((shard for *_, shard in tried), default=0) < shard_count:
             high, best = middle, tried
         else:
             low = middle + 1
@@ -110,37 +118,28 @@ def assign_shards(rows: DataFrame, shard_count: int) -> DataFrame:
     Rows with one ``group`` share a shard; a null group is a group.  Shards have
     nearly equal sums of ``size``, except where one group is larger than that.
     ``slot`` numbers the rows of a shard from 0, in no set order; it is made of
-    counts per range of rows, so that no task sorts a whole shard.
+    counts per range of rows, so that no task sorts a whole shard.  Columns of the
+    names ``shard`` and ``slot`` are replaced.
     """
-    rows = rows.withColumn("lot", F.pmod(F.xxhash64("group"), F.lit(LOTS_PER_SHARD * shard_count)))
-    groups = materialize(rows.groupBy("group", "lot").agg(F.sum("size").alias("size"),
-                                                          F.count("*").alias("n")))
-    total, count = groups.agg(F.sum("size"), F.sum("n")).first()
-    small = F.col("size") < (total or 0) / shard_count / SMALL_PART
-    # At most SMALL_PART large groups and LOTS_PER_SHARD lots for each shard.
-    lots = groups.where(small).groupBy("lot").agg(F.sum("size").alias("size")).select(
-        "lot", F.lit(None).cast(groups.schema["group"].dataType).alias("group"), "size", F.lit(False).alias("large"))
-    large = groups.where(~small).select("lot", "group", "size", F.lit(True).alias("large"))
-    items = lots.union(large).orderBy("large", "lot", "group").collect()
-    shards = even_shards([r["size"] for r in items], shard_count)
-    schema = f"of_lot long, of_group {groups.schema['group'].dataType.simpleString()}, shard int"
-    make = lambda wanted: rows.sparkSession.createDataFrame(
-        [(r["lot"], r["group"], s) for r, s in zip(items, shards) if r["large"] == wanted], schema)
-    of_group = F.broadcast(make(True).withColumnRenamed("shard", "own_shard").drop("of_lot"))
-    of_lot = F.broadcast(make(False).withColumnRenamed("shard", "lot_shard").drop("of_group"))
-    ranges = max(1, -(-(count or 0) // shard_count // ROWS_PER_RANGE))
-    placed = materialize(
-        rows.join(of_group, F.col("group").eqNullSafe(F.col("of_group")), "left")
-        .join(of_lot, F.col("lot") == F.col("of_lot"), "left")
-        .withColumn("shard", F.coalesce("own_shard", "lot_shard"))
-        .withColumn("range", F.pmod(F.xxhash64("id"), F.lit(8 * ranges)).cast("int"))
-        .drop("of_group", "own_shard", "of_lot", "lot_shard", "lot"))
-    before = placed.groupBy("shard", "range").agg(F.count("*").alias("n")).select(
-        F.col("shard").alias("of_shard"), F.col("range").alias("of_range"),
-        F.coalesce(F.sum("n").over(W.partitionBy("shard").orderBy("range").rowsBetween(
-            W.unboundedPreceding, -1)), F.lit(0)).alias("before"))
+    # The caller's columns travel in one, so their names can't clash with those below.
+    rows = rows.select("id", "group", F.coalesce("size", F.lit(0)).alias("size"),
+                       F.struct(*[F.col(f"`{c}`") for c in rows.columns if c not in ("shard", "slot")]).alias("row"))
+    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size"), F.count("*").alias("n")))
+    # One row for each size that occurs.
+    counts = groups.groupBy("size").agg(F.count("*").alias("groups"), F.sum("n").alias("n")).collect()
+    packing = even_shards({r["size"]: r["groups"] for r in counts}, shard_count)
+    placed = rows.sparkSession.createDataFrame(packing, "size long, first long, count long, shard int")
+    place = F.col("place")
+    of_group = (seeded_rank(groups.select("group", "size"), partition_cols=("size",), out_col="place")
+                .join(placed, "size").where((place >= F.col("first")) & (place < F.col("first") + F.col("count")))
+                .select(F.col("group").alias("of_group"), "shard"))
+    ranges = max(1, sum(r["n"] for r in counts) // shard_count // ROWS_PER_RANGE)
+    dealt = materialize(
+        rows.join(of_group, F.col("group").eqNullSafe(F.col("of_group")))
+        .select("id", "row", "shard", F.pmod(F.xxhash64("id"), F.lit(8 * ranges)).alias("range")))
+    earlier = W.partitionBy("shard").orderBy("range").rowsBetween(W.unboundedPreceding, -1)
+    before = dealt.groupBy("shard", "range").agg(F.count("*").alias("n")).select(
+        "shard", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     within = F.row_number().over(W.partitionBy("shard", "range").orderBy("id")) - 1
-    return (placed.withColumn("within", within)
-            .join(before, (F.col("shard") == F.col("of_shard")) & (F.col("range") == F.col("of_range")))
-            .withColumn("slot", F.col("before") + F.col("within"))
-            .drop("of_shard", "of_range", "before", "within", "range"))
+    return (dealt.withColumn("within", within).join(before, ["shard", "range"])
+            .select("row.*", "shard", (F.col("before") + F.col("within")).alias("slot")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -85,8 +86,38 @@ def test_shards_are_even_and_keep_groups(spark):
     assert len(others) == 4 and max(others) < 1.02 * min(others)
 
 
-def test_best_fit_takes_the_tightest_shard():
-    assert shards.best_fit_decreasing([5, 7, 2, 3, 12], 10) == [2, 1, 2, 1, 0]
+def test_shards_keep_the_columns_of_the_caller(spark):
+    names = ["lot", "range", "row", "place", "first", "of_group", "slot"]
+    rows = spark.range(20).selectExpr("id", "id % 7 as group", "id as size", *[f"'{n}' as {n}" for n in names])
+    found = shards.assign_shards(rows, 3)
+    assert set(found.columns) == {"id", "group", "size", "shard", *names}
+    assert {tuple(r) for r in found.select("id", *names[:-1]).collect()} == {(k, *names[:-1]) for k in range(20)}
+    assert shards.assign_shards(rows.limit(0), 3).count() == 0
+
+
+def one_by_one(items: list[int], capacity: int) -> list[list[int]]:
+    """Best-fit-decreasing without counting equal items together."""
+    filled = []
+    for item in sorted(items, reverse=True):
+        fitting = [f for f in filled if sum(f) + item <= capacity and sum(f) < capacity]
+        if fitting:
+            max(fitting, key=sum).append(item)
+        else:
+            filled.append([item])
+    return filled
+
+
+def test_best_fit_equals_a_packing_one_by_one():
+    chance = random.Random(4)
+    for _ in range(300):
+        items = [chance.randint(1, 12) for _ in range(chance.randint(0, 40))]
+        capacity = chance.randint(8, 30)
+        shared, places = defaultdict(list), defaultdict(set)
+        for size, first, count, shard in shards.best_fit_decreasing(Counter(items), capacity):
+            shared[shard] += [size] * count
+            places[size] |= set(range(first, first + count))
+        assert sorted(map(sorted, shared.values())) == sorted(map(sorted, one_by_one(items, capacity)))
+        assert {s: len(p) for s, p in places.items()} == Counter(items)
 
 
 @pytest.mark.parametrize("scale", [1, 10 ** 8])
