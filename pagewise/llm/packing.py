@@ -31,7 +31,7 @@ ROWS_OUT = 500
 #: How the byte-level vocabulary cuts a text into words before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs of white space from this length on overflow the fast tokenizer's stack.
-LONG_BLANK = re.compile(r"\s{2000}")
+LONG_BLANK = r"\s{2000}"
 
 PIECES = ("doc_id long, piece int, start long, length long, ids binary, "
           "sequence_id long, offset long")
@@ -73,7 +73,7 @@ class OpenSequences:
 
 
 def load_encoder(folder: str):
-    """A function from a text to its token ids; special strings are plain text."""
+    """A function from a text to its token ids, those of the tokenizers library."""
     import tiktoken
     from tokenizers import Tokenizer
 
@@ -81,15 +81,15 @@ def load_encoder(folder: str):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
                              special_tokens={})
-    loaded = []
+    exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    # Texts with these strings, or with very long runs of white space, take the slower way.
+    added = [re.escape(token.content) for token in exact.get_added_tokens_decoder().values()]
+    slower = re.compile("|".join([LONG_BLANK, *added]))
 
     def encode(text: str) -> list[int]:
-        if not LONG_BLANK.search(text):
-            return fast.encode_ordinary(text)
-        if not loaded:
-            loaded.append(Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")))
-            loaded[0].encode_special_tokens = True
-        return loaded[0].encode(text, add_special_tokens=False).ids
+        if slower.search(text):
+            return exact.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
 
     return encode
 
