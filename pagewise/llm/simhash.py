@@ -156,8 +156,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                             max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest doc_id."""
-    surplus = (near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id")
-               .select(F.col("doc_id").alias("surplus")).distinct())
-    # The surplus grows with the documents, so both are dealt by doc_id at any size.
-    return docs.join(surplus.hint("shuffle_hash"), F.col("doc_id") == F.col("surplus"), "left_anti")
+    """``docs`` with one row of each group, one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so repeated rows, rows that share
+    a doc_id and rows without one are treated like any others.
+    """
+    number = "row"
+    while number in docs.columns:
+        number += "_"
+    # Written once, as the numbers could change if the rows were read again.
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = (rows.select(F.col(number).alias("row"), F.col("doc_id").alias("id"))
+            .join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+            .select(F.col("first.row").alias(number)))
+    # Both grow with the documents, so they are dealt by number at any size.
+    return rows.join(kept.hint("shuffle_hash"), number, "left_semi").drop(number)
