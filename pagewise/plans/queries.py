@@ -21,6 +21,7 @@ from pagewise.operators import labels as lb
 from pagewise.operators import pages as pg
 from pagewise.operators import paragraphs as pa
 from pagewise.operators import relevance as rv
+from pagewise.operators import running as rl
 from pagewise.operators import stats as st
 from pagewise.operators import suspects as su
 from pagewise.operators import training as tr
@@ -213,6 +214,17 @@ def paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(*pa.PARAGRAPH_COLUMNS))
 
 
+def running_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the running headers and footers, and the paragraphs as rebuilt without them."""
+    c = _c(spark, tables_dir)
+    outer = materialize(rl.outer_lines(pg.layout_lines(c.listed_current)))
+    found = _written(spark, "running_lines", lines=rl.running_lines(outer))
+    kept = rl.without_running_lines(pg.para_lines(c.listed_current), outer, found)
+    _written(spark, "running_lines",
+             paragraphs=pa.paragraphs(pa.paragraph_groups(pa.paragraph_breaks(kept)), c.listed_pages, c.min_length))
+    return found
+
+
 def document_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document cut into sections: headings, their parents and the text below."""
     return _written(spark, "document_sections", sections=_c(spark, tables_dir).sections)
