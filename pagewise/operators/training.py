@@ -9,9 +9,9 @@ equal hashes, so which copy is drawn never changes the result.
 The classifier is Spark ML's multilayer perceptron on the nine line
 features (hidden layers of 64 and 32 units).  Training runs in passes, each
 continuing from the previous weights; the pass with the lowest validation
-log loss is the model that gets saved.  Training rows whose label is probably
-wrong are left out, as the network would learn them by heart; validation rows
-all stay.
+log loss is the model that gets saved.  ``trusted_rows`` leaves out rows whose
+label is probably wrong: the network would learn them by heart, and they can't
+tell how good it is.
 """
 
 from __future__ import annotations
@@ -101,6 +101,11 @@ def stratified_split(rows: DataFrame, fraction: float = VALIDATION_FRACTION,
             .select(*rows.columns, "split"))
 
 
+def trusted_rows(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """The rows whose label isn't contradicted by what other rows teach."""
+    return su.cross_fitted_probability(rows, seed).where(~su.is_suspect()).select(*rows.columns)
+
+
 def shuffled(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """The rows with ``position`` = place in a seeded random order."""
     return (seeded_rank(rows, seed).withColumnRenamed("seeded_rank", "position")
@@ -164,7 +169,7 @@ def train_heading_model(split_rows: DataFrame, epochs: int = EPOCHS,
                         initial: PipelineModel | None = None,
                         model_path: str | None = None,
                         loss_to_beat: float | None = None) -> tuple[PipelineModel, list[dict]]:
-    """Fit in ``epochs`` passes on the trusted 'train' rows, keep the pass with the lowest
+    """Fit in ``epochs`` passes on 'train' rows, keep the pass with the lowest
     validation log loss (ties: earliest).  It is saved to ``model_path`` unless
     its loss fails to beat ``loss_to_beat``, that of the model saved there.
 
@@ -172,11 +177,9 @@ def train_heading_model(split_rows: DataFrame, epochs: int = EPOCHS,
     validation log loss and validation accuracy.
     """
     in_training = F.col("split") == "train"
-    trusted = (su.cross_fitted_probability(split_rows.where(in_training), seed)
-               .where(~su.is_suspect()).select(*split_rows.columns))
-    rows = materialize(_assembled(trusted.union(split_rows.where(~in_training))))
+    rows = materialize(_assembled(split_rows))
     # Few rows are learnt faster in few tasks.
-    rows = rows.coalesce(1 + split_rows.count() // su.ROWS_PER_TASK).persist()
+    rows = rows.coalesce(1 + rows.count() // su.ROWS_PER_TASK).persist()
     weights = model_weights(initial) if initial is not None else None
     curve, best, best_loss = [], None, None
     try:

@@ -32,17 +32,20 @@ def train_from_rows(rows: DataFrame, model_path: str, resume: bool = False,
                     epochs: int = tr.EPOCHS, seed: int = tr.SEED) -> dict:
     """Validate, split and fit labelled feature rows; save the best pass.
 
+    Rows with a label that is probably wrong are neither learnt nor counted in
+    loss and accuracy; ``train_rows`` and ``validation_rows`` are those of the split.
     With ``resume`` and a saved model at ``model_path``, training starts from
     its weights.  Returns run figures and the per-pass curve.
     """
     spark = rows.sparkSession
     split = tr.stratified_split(tr.validated_rows(rows), seed=seed).persist()
     try:
+        trusted = materialize(tr.trusted_rows(split, seed))
         initial, baseline = None, None
         if resume and path_exists(spark, model_path):
             initial = PipelineModel.load(model_path)
-            baseline = tr.evaluate_model(initial, split)[0]
-        model, curve = tr.train_heading_model(split, epochs=epochs, seed=seed,
+            baseline = tr.evaluate_model(initial, trusted)[0]
+        model, curve = tr.train_heading_model(trusted, epochs=epochs, seed=seed,
                                               initial=initial, model_path=model_path,
                                               loss_to_beat=baseline)
         spark.createDataFrame(curve).coalesce(1).write.mode("overwrite").json(f"{model_path}_losses")
