@@ -12,6 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagewise import schemas
 from pagewise.operators import headings as hd
 from pagewise.operators import labels as lb
 from pagewise.operators import refresh as rf
@@ -21,6 +22,7 @@ from pagewise.operators import training as tr
 from pagewise.plans.corpus import Corpus
 from pagewise.session import materialize, path_exists
 from pagewise.sources import json_files as jf
+from pagewise.sources import pdf_files as pf
 from pagewise.sources import tables as tb
 
 
@@ -155,6 +157,38 @@ def paragraph_extraction_job(spark: SparkSession, tables_dir: str, out_dir: str)
     return paras
 
 
+def pdf_ingest_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Uploaded PDF files to page trees, paragraphs and a status for each file.
+
+    ``page_layouts`` and ``pdf_files`` are written as input tables, so every other
+    query and job also runs on ``out_dir``.  A file that can't be read is a row
+    with its error; one whose page tree is damaged has the pages before the damage.
+    """
+    uploads = tb.read_table(spark, tables_dir, "pdf_uploads")
+    pages_path, files_path = (tb.table_path(out_dir, name) for name in ("page_layouts", "pdf_files"))
+    pf.decode_uploads(uploads).write.mode("overwrite").parquet(pages_path)
+    missing = lambda name: F.lit(None).cast(schemas.PDF_FILES[name].dataType).alias(name)
+    known = {"file_name": F.col("file_name"), "path": F.col("file_name"), "byte_size": F.col("byte_size"),
+             "doc_id": F.col("doc_id"), "uploaded_at": F.col("received_at"), "parse_error": F.col("error")}
+    (pf.latest_uploads(uploads)
+     .select(*[known[c].alias(c) if c in known else missing(c) for c in schemas.PDF_FILES.fieldNames()])
+     .write.mode("overwrite").parquet(files_path))
+
+    corpus = Corpus(spark, out_dir)
+    corpus.paragraphs.write.mode("overwrite").parquet(f"{out_dir}/paragraphs")
+    has_text = F.exists("blocks", lambda block: block["type"] == 0)
+    pages = corpus.page_layouts.groupBy("doc_id").agg(
+        F.count("*").alias("pages"), F.count_if(~has_text).alias("scanned_pages"))
+    paragraphs = spark.read.parquet(f"{out_dir}/paragraphs").groupBy("doc_id").agg(F.count("*").alias("paragraphs"))
+    (corpus.pdf_files.join(pages, "doc_id", "left").join(paragraphs, "doc_id", "left")
+     .select("doc_id", "file_name", "byte_size",
+             F.when(F.col("parse_error").isNull(), "success").otherwise("error").alias("status"),
+             F.col("parse_error").alias("error"),
+             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("pages", "scanned_pages", "paragraphs")])
+     .write.mode("overwrite").parquet(f"{out_dir}/upload_status"))
+    return spark.read.parquet(f"{out_dir}/upload_status")
+
+
 def persona_analysis_job(spark: SparkSession, tables_dir: str, model_path: str,
                          out_dir: str) -> DataFrame:
     """Validate requests (rejects written with reasons), rank, summarise,

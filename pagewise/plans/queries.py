@@ -30,6 +30,7 @@ from pagewise.plans import jobs
 from pagewise.plans.corpus import Corpus
 from pagewise.session import materialize, model_dir, run_dir
 from pagewise.sources import json_files as jf
+from pagewise.sources import pdf_files as pf
 from pagewise.sources import tables as tb
 
 
@@ -47,6 +48,11 @@ def _written(spark: SparkSession, run: str, **tables: DataFrame) -> DataFrame:
 
 # pages, spans, lines --------------------------------------------------------
 
+def pdf_layout_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page trees of all uploaded PDF files."""
+    return pf.decode_uploads(tb.read_table(spark, tables_dir, "pdf_uploads"))
+
+
 def page_layout_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current pages, and apart from them the extractions kept out."""
     return _written(spark, "page_layout_upsert", current_pages=_c(spark, tables_dir).current_catalogued,
@@ -453,6 +459,10 @@ def corpus_headings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.corpus_headings_job(spark, tables_dir, model_dir(spark, tables_dir), out)
 
 
+def pdf_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.pdf_ingest_job(spark, tables_dir, run_dir(spark, "pdf_ingest_job"))
+
+
 def paragraph_extraction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.paragraph_extraction_job(spark, tables_dir, run_dir(spark, "paragraphs"))
 

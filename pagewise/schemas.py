@@ -47,6 +47,13 @@ PDF_FILES = T.StructType([
     T.StructField("parse_error", T.StringType()),
 ])
 
+PDF_UPLOADS = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 LINE_LABELS = T.StructType([
     T.StructField("label_id", T.LongType()),
     T.StructField("page_id", T.LongType()),
@@ -95,6 +102,7 @@ ANALYSIS_REQUESTS = T.StructType([
 TABLES = {
     "page_layouts": PAGE_LAYOUTS,
     "pdf_files": PDF_FILES,
+    "pdf_uploads": PDF_UPLOADS,
     "line_labels": LINE_LABELS,
     "feature_rows": FEATURE_ROWS,
     "analysis_requests": ANALYSIS_REQUESTS,
