@@ -77,7 +77,9 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
         starts = np.concatenate([np.arange(len(k)) for k in keys]) + np.repeat(
             np.cumsum([0, *[len(b) for b in blocks[:-1]]]), [len(k) for k in keys])
         characters, keys = np.concatenate(blocks).astype(np.int32), np.concatenate(keys)
-        different, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        place, different = pd.factorize(keys)
+        first = np.empty(len(different), np.int64)
+        first[place] = np.arange(len(keys))  # any place where the n-gram stands
         return pd.DataFrame({
             "key": different, **{c: characters[starts[first] + k] for k, c in enumerate(SYMBOLS)},
             "n": np.bincount(place, minlength=len(different)),
@@ -170,7 +172,9 @@ def packed_counts(docs: DataFrame, shards: int, parts: int) -> DataFrame:
 
     def rows(ids: list, keys: list, counts: list, part: int) -> pd.DataFrame:
         owner = np.repeat(np.arange(len(ids)), [len(k) for k in keys])
-        different, places = np.unique(np.concatenate(keys), return_inverse=True)
+        places, different = pd.factorize(np.concatenate(keys))
+        order = np.argsort(different)
+        different, places = different[order], np.argsort(order)[places]
         counts, shard_of, out = np.concatenate(counts), different % shards, []
         for shard in np.unique(shard_of):
             held = shard_of == shard
