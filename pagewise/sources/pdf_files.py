@@ -7,12 +7,18 @@ dealt by page, so a file of very many pages is spread as well.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagewise import schemas
-from pagewise.sources import pdf_text
+from pagewise.sources.pdf_text import DAMAGE, PdfFile, drawn, page_box
+
+# Workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECES = ("doc_id long, received_at timestamp, page_number int, width double, height double, piece int, "
           "block int, type int, text string, font string, size double, baseline double, "
@@ -54,18 +60,18 @@ def _file_pieces(content: bytes):
     page before it.
     """
     try:
-        file = pdf_text.PdfFile(content)
+        file = PdfFile(content)
         for number, page in enumerate(file.pages(), 1):
-            left, low, right, top = pdf_text.page_box(file, page)
+            left, low, right, top = page_box(file, page)
             size = number, right - left, top - low
             yield *size, 0, *[None] * 10
             try:
-                for k, (*piece, x0, y0, x1, y1) in enumerate(pdf_text.drawn(file, page), 1):
+                for k, (*piece, x0, y0, x1, y1) in enumerate(drawn(file, page), 1):
                     box = x0 - left, top - y1, x1 - left, top - y0
                     yield *size, k, *piece, *[round(edge, 3) for edge in box]
-            except pdf_text.DAMAGE:
+            except DAMAGE:
                 continue
-    except pdf_text.DAMAGE:
+    except DAMAGE:
         return
 
 

@@ -8,9 +8,15 @@ text inside form objects are left out.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
+
+# Workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOKEN = re.compile(rb"(?:[\s\0]|%[^\r\n]*[\r\n])*(<<|>>|[\[\](]|/[^\s\0()<>\[\]{}/%]*"
                    rb"|<[0-9A-Fa-f\s]*>|[^\s\0()<>\[\]/%]+)")
 NUMBER = re.compile(rb"[+-]?(?:\d+\.?\d*|\.\d+)")
