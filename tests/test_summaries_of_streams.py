@@ -32,6 +32,16 @@ def test_frequent_terms_with_a_long_tail(spark):
     assert all(abs(n - exact[t]) <= 75 for t, n in found.items())
 
 
+def test_frequent_terms_for_a_very_small_share(spark):
+    # Made-up paragraphs of 12 words; at this share every term counts, and exactly.
+    texts = [" ".join(f"w{(k * j) % 50}" for j in range(12)) for k in range(40)]
+    paragraphs = spark.createDataFrame([(k % 3, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    sets = spark.range(3).select(F.lit(1).alias("doc_set_id"), F.col("id").alias("doc_id"))
+    found = {r.term: r.approx_df for r in rv.frequent_terms(sets, paragraphs, share=1e-5).collect()}
+    words = [t.split() for t in texts]
+    assert found == Counter(t for ws in words for t in {" ".join(ws[i:i + n]) for n in (1, 2, 3) for i in range(len(ws) - n + 1)})
+
+
 def test_approximate_frequencies_of_requests(spark, small_dir):
     ranking = Corpus(spark, small_dir).ranking
     sizes = {r.doc_set_id: r.n for r in ranking.sets.join(ranking.sizes, "doc_id").groupBy("doc_set_id")
