@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pagewise.operators import relevance as rv
+from pagewise.operators import scoring as sg
 
 WORDS = [f"word{k}" for k in range(60)]
 
@@ -44,3 +48,34 @@ def test_long_documents_give_sets_their_first_terms_only(spark, texts, paragraph
         assert {(r.term, r.df, r.total_tf) for r in found if r.doc_set_id == s} == {(t, df[t], total[t]) for t in kept}
     counted = rv._set_terms(sets, sizes, terms, 0.3, 40).where("doc_set_id = 7").count()
     assert counted < 0.5 * terms.where("doc_id in (1, 2)").count()
+
+
+@pytest.mark.parametrize("size", [16384, 50])
+def test_scores_equal_those_of_the_weights(spark, paragraphs, monkeypatch, size):
+    monkeypatch.setattr(sg, "PARAGRAPHS", size)
+    task = lambda *words: (" ".join(words),)
+    valid = spark.createDataFrame([(1, task("word3", "word9"), task("word50", "word3", "word4")), (2, task("word8"), task("other"))],
+                                  "request_id long, persona struct<role:string>, job_to_be_done struct<task:string>")
+    listed = spark.createDataFrame([(r, d, [f"{x}.pdf" for x in docs]) for r, docs in ((1, (1, 2)), (2, (1, 3))) for d in docs],
+                                   "request_id long, doc_id long, doc_set array<string>")
+    ranking = rv.Ranking(valid, listed, paragraphs, k=4)
+    dots = (ranking.paragraph_weights().withColumnRenamed("weight", "w")
+            .join(ranking.query_weights(), ["doc_set_id", "term"]).groupBy("request_id", *rv.PARA_KEY)
+            .agg(F.sum(F.col("w") * F.col("weight")).alias("score")))
+    wanted = {tuple(r)[:4]: r.score for r in dots.collect()}
+    found = {(r.request_id, r.doc_id, r.page_number, r.paragraph_id): r.score for r in ranking.scores().collect()}
+    assert len(found) == 309 + 307 > len(wanted) > 100
+    assert all(math.isclose(s, wanted.get(key, 0.0), abs_tol=1e-12) for key, s in found.items())
+    best = sorted(((-round(s, 12), -d, -p, -k) for (r, d, p, k), s in found.items() if r == 1))[:4]
+    assert [(-r.tfidf_score, -r.doc_id, -r.page_number, -r.paragraph_id)
+            for r in ranking.top_k().where("request_id = 1").orderBy("rank").collect()] == best
+
+
+def test_keys_of_terms_are_those_of_their_words(spark):
+    text = "red blue green blue red blue"
+    df = spark.createDataFrame([(t,) for t in set(_terms(text))], "term string").select("term", sg.term_key(F.col("term")).alias("key"))
+    keys = {r.key: r.term for r in df.collect()}
+    words = spark.createDataFrame([(text,)], "text string").select(sg.word_keys(F.col("text")).alias("words")).toPandas()["words"]
+    known = np.sort(np.array(list(keys)))
+    term, _, counts = sg.term_counts(words, known)
+    assert {keys[known[t]]: n for t, n in zip(term, counts)} == Counter(_terms(text))
