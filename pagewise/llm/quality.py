@@ -38,8 +38,6 @@ TAIL = 0.002
 LEAST_TRUSTED = 50
 LONGEST_CLASS = 12
 BLOCK = 1 << 22
-#: Trusted documents that train the model, at most.
-TRAINING_DOCUMENTS = 200_000
 #: N-grams in one shard of the table, about, and shards at least.
 SHARD_NGRAMS, LEAST_SHARDS = 1_000_000, 7
 #: Characters whose n-grams meet one copy of a shard, about, for each shard there is.
@@ -269,8 +267,7 @@ class QualityModel:
     """A language model of trusted documents with its ranges of perplexity.
 
     Trusted documents are those that ``labels`` (doc_id, quality, toxic) calls
-    good and not toxic.  At most ``training_documents`` of them, drawn by a hash
-    of their ids, train the model; all of them set the ranges.  Short texts
+    good and not toxic.  All of them train the model and set the ranges.  Short texts
     vary more, so each doubling of length, up to 4,096 characters, has a range of its own;
     where fewer than ``least_trusted`` trusted documents are of that length, the
     range of the whole language counts.  A language with fewer trusted documents
@@ -281,14 +278,13 @@ class QualityModel:
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, tail: float = TAIL,
-                 least_trusted: int = LEAST_TRUSTED, training_documents: int = TRAINING_DOCUMENTS):
+                 least_trusted: int = LEAST_TRUSTED):
         trusted = materialize(labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
                               .select(F.col("doc_id").cast("long").alias("id")).distinct())
-        # A bounded number of ids, so the texts stay where they are read.
-        drawn = F.broadcast(trusted.orderBy(F.xxhash64("id"), "id").limit(training_documents))
-        drawn = drawn.select("id", F.lit(True).alias("drawn"))
+        # Only ids are sent out, so the texts stay where they are read.
+        known = F.broadcast(trusted.select("id", F.lit(True).alias("known")))
         texts = (docs.select(_id(docs).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-                 .join(drawn, "id", "left").select("id", "text", F.coalesce("drawn", F.lit(False)).alias("trusted")))
+                 .join(known, "id", "left").select("id", "text", F.coalesce("known", F.lit(False)).alias("trusted")))
         scores = score(texts)
         languages = docs.select(_id(docs).alias("id"), "lang").groupBy("id").agg(F.min("lang").alias("lang"))
         self.scored = materialize(languages.join(scores, "id", "left").select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from pagewise.llm import quality
 
 TRUSTED = ["the cat sat on the mat. the cat ate.", "Кошка сидит на окне, кошка спит.", "她看见猫。猫看见她。", "", "aaaa"]
@@ -57,3 +59,17 @@ def test_more_shards_and_copies_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(quality, "PACKED", 20)
     monkeypatch.setattr(quality, "BLOCK", 16)
     assert {tuple(r) for r in quality.score(docs).collect()} == before
+
+
+def test_all_trusted_documents_train_the_model(spark, monkeypatch):
+    trained = []
+
+    def score(texts):
+        trained.append(texts.where("trusted").count())
+        return texts.select("id", F.lit(1).alias("n_characters"), F.lit(1.0).alias("perplexity"))
+
+    monkeypatch.setattr(quality, "score", score)
+    docs = spark.range(250_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit("en").alias("lang"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    quality.QualityModel(docs, labels)
+    assert trained == [225_000]
