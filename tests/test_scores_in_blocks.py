@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pagewise.operators import relevance as rv
 from pagewise.operators import scoring as sg
+from pagewise.operators import vocabulary as vb
 
 WORDS = [f"word{k}" for k in range(60)]
 
@@ -50,6 +51,18 @@ def test_long_documents_give_sets_their_first_terms_only(spark, texts, paragraph
     assert counted < 0.5 * terms.where("doc_id in (1, 2)").count()
 
 
+def test_sets_get_the_terms_of_a_document_in_a_few_rows(spark, paragraphs, monkeypatch):
+    sets = spark.createDataFrame([(7, 1), (7, 2), (8, 1), (8, 3)], "doc_set_id long, doc_id long")
+    terms, sizes = rv.terms_by_pages(paragraphs), rv.document_sizes(paragraphs)
+    fitted = lambda: {tuple(r) for r in rv.fit_vocabulary(sets, sizes, terms, 0.3, 40).collect()}
+    whole = fitted()
+    assert len(whole) == 80 and vb.packed_terms(terms, 1).count() == 3
+    # Large sets are counted in parts.
+    monkeypatch.setattr(sg, "PARAGRAPHS", 50)
+    monkeypatch.setattr(vb, "BLOCKS", 2)
+    assert fitted() == whole
+
+
 @pytest.mark.parametrize("size", [16384, 50])
 def test_scores_equal_those_of_the_weights(spark, paragraphs, monkeypatch, size):
     monkeypatch.setattr(sg, "PARAGRAPHS", size)
