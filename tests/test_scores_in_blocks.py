@@ -63,6 +63,15 @@ def test_sets_get_the_terms_of_a_document_in_a_few_rows(spark, paragraphs, monke
     assert fitted() == whole
 
 
+def test_terms_are_counted_where_the_texts_of_their_page_are(paragraphs):
+    key = ["doc_id", "page_number"]
+    counted = rv.counted_terms(paragraphs, key)
+    wanted = rv.paragraph_terms(paragraphs).groupBy(*key, "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+    assert {tuple(r) for r in counted.collect()} == {tuple(r) for r in wanted.collect()}
+    by_page = counted.groupBy(*key).agg(F.collect_list("term"))
+    assert by_page._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @pytest.mark.parametrize("size", [16384, 50])
 def test_scores_equal_those_of_the_weights(spark, paragraphs, monkeypatch, size):
     monkeypatch.setattr(sg, "PARAGRAPHS", size)
