@@ -63,6 +63,13 @@ def test_sets_get_the_terms_of_a_document_in_a_few_rows(spark, paragraphs, monke
     assert fitted() == whole
 
 
+def test_a_long_document_is_copied_for_few_blocks_of_sets(spark):
+    sets = spark.range(200).selectExpr("id as doc_set_id", "explode(array(0, id + 1)) as doc_id")
+    sizes = spark.range(201).selectExpr("id as doc_id", "if(id = 0, 100, 1) as n_paragraphs")
+    copies = sg.blocks_of_sets(sets, sizes).where("doc_id = 0").select("longest", "chunk").distinct()
+    assert copies.count() == 1
+
+
 def test_terms_are_counted_where_the_texts_of_their_page_are(paragraphs):
     key = ["doc_id", "page_number"]
     counted = rv.counted_terms(paragraphs, key)
