@@ -43,6 +43,8 @@ def test_page_files(spark, folder):
     assert pages.selectExpr("unix_micros(extracted_at)").first()[0] == 1767323045678901
     assert {r.file.rsplit("/")[-1]: r.reason for r in set_aside.collect()} == {
         "cut.json": json_files.BROKEN, "lacking.json": "no blocks", "mistyped.json": json_files.BROKEN}
+    # Page trees stay where they are read.
+    assert "Exchange hashpartitioning" not in pages._jdf.queryExecution().executedPlan().toString()
 
 
 def test_request_files(spark, folder):
