@@ -108,3 +108,23 @@ def test_keys_of_terms_are_those_of_their_words(spark):
     known = np.sort(np.array(list(keys)))
     term, _, counts = sg.term_counts(words, known)
     assert {keys[known[t]]: n for t, n in zip(term, counts)} == Counter(_terms(text))
+
+
+@pytest.mark.parametrize("words_at_a_time, parts", [(1 << 20, 1), (50, 3)])
+def test_terms_of_paragraphs_are_counted_from_their_words(spark, texts, paragraphs, monkeypatch, words_at_a_time, parts):
+    monkeypatch.setattr(vb, "WORDS", words_at_a_time)
+    total, df = Counter(), Counter()
+    for row in vb.packed_terms(rv.terms_by_pages(paragraphs), parts).collect():
+        for term, n, tf in zip(row.terms.split("\n"), row.df, row.total_tf, strict=True):
+            total[row.doc_id, term] += tf
+            df[row.doc_id, term] += n
+    assert total == Counter((d, t) for (d, _), text in texts.items() for t in _terms(text))
+    assert df == Counter((d, t) for (d, _), text in texts.items() for t in set(_terms(text)))
+
+
+def test_only_terms_that_can_be_first_are_compared():
+    # Counts made up for the test: the longest document has terms 0 to 4, of which 0 is too common.
+    longest = np.array([0, 1, 2, 3, 4]), np.array([90, 8, 6, 4, 2])
+    df = np.array([90, 8, 6, 4, 2, 1])
+    assert vb._least_total(longest, df, most_df=50, most=2) == 6
+    assert vb._least_total(longest, df, most_df=50, most=9) == 1
