@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from pagewise.sources import json_files
+from pagewise.sources import json_files, tables
 
 # Pages made up for the test, with texts that are easily damaged.
 SPAN = {"text": ' "quoted"\n​\\ ', "size": 10.123456789012345, "font": "", "bbox": [0.1, 2e-9, 3, 4]}
@@ -56,3 +56,10 @@ def test_request_files(spark, folder):
     assert {k: r.readable for k, r in found.items()} == {1: True, 2: False, 3: True}
     assert (found[1].persona.role, found[1].job_to_be_done.task, found[1].documents[0].title) == ("R", "T", None)
     assert found[3].persona is None and found[3].documents == []
+
+
+def test_small_files_are_written_by_several_tasks(spark, tmp_path):
+    names = spark.range(40).selectExpr("cast(id as string) as name", "concat('text ', id) as text")
+    tables.write_text_files(names, "name", str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("name=*/part-*"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 1
